@@ -161,15 +161,17 @@ STATION_OUTAGE_PERIODS_SQL = """
 WITH polls AS (SELECT system_key, station_id, snapshot_ts,
                       bool_or(is_renting = false) AS down, count(is_renting) AS known
                FROM status_lake WHERE station_id IS NOT NULL GROUP BY 1, 2, 3),
-known AS (SELECT * FROM polls WHERE known > 0),
-marked AS (SELECT *, sum(CASE WHEN down <> coalesce(lag(down) OVER w, false) THEN 1 ELSE 0 END) OVER w AS run
-           FROM known WINDOW w AS (PARTITION BY system_key, station_id ORDER BY snapshot_ts)),
+known AS (SELECT *, coalesce(lag(down) OVER (PARTITION BY system_key, station_id ORDER BY snapshot_ts), false) AS was_down
+          FROM polls WHERE known > 0),
+marked AS (SELECT *, sum(CASE WHEN down <> was_down THEN 1 ELSE 0 END)
+                     OVER (PARTITION BY system_key, station_id ORDER BY snapshot_ts) AS run
+           FROM known),
 runs AS (SELECT system_key, station_id, run, bool_or(down) AS down_run,
                 min(snapshot_ts) AS start_ts, max(snapshot_ts) AS last_ts, count(*) AS polls
-         FROM marked GROUP BY 1, 2, 3)
-SELECT system_key, station_id, start_ts, last_ts AS last_false_ts,
-       lead(start_ts) OVER (PARTITION BY system_key, station_id ORDER BY run) AS end_ts, polls
-FROM runs WHERE down_run
+         FROM marked GROUP BY 1, 2, 3),
+ended AS (SELECT *, lead(start_ts) OVER (PARTITION BY system_key, station_id ORDER BY run) AS end_ts FROM runs)
+SELECT system_key, station_id, start_ts, last_ts AS last_false_ts, end_ts, polls
+FROM ended WHERE down_run
 """
 
 
@@ -255,12 +257,15 @@ WITH ranked AS (
                                 lat ASC NULLS FIRST, lon ASC NULLS FIRST, region_id ASC NULLS FIRST, station_type ASC NULLS FIRST) AS rn
   FROM info_lake WHERE station_id IS NOT NULL),
 copies AS (SELECT system_key, station_id, date, name, lat, lon, capacity, region_id, station_type FROM ranked WHERE rn = 1),
-marked AS (SELECT *, sum(CASE WHEN lag(date) OVER w IS NULL
-                              OR lag(name) OVER w IS DISTINCT FROM name OR lag(lat) OVER w IS DISTINCT FROM lat
-                              OR lag(lon) OVER w IS DISTINCT FROM lon OR lag(capacity) OVER w IS DISTINCT FROM capacity
-                              OR lag(region_id) OVER w IS DISTINCT FROM region_id
-                              OR lag(station_type) OVER w IS DISTINCT FROM station_type THEN 1 ELSE 0 END) OVER w AS version
+lagged AS (SELECT *, lag(date) OVER w AS p_date, lag(name) OVER w AS p_name, lag(lat) OVER w AS p_lat,
+                  lag(lon) OVER w AS p_lon, lag(capacity) OVER w AS p_capacity, lag(region_id) OVER w AS p_region_id,
+                  lag(station_type) OVER w AS p_station_type
            FROM copies WINDOW w AS (PARTITION BY system_key, station_id ORDER BY date)),
+marked AS (SELECT *, sum(CASE WHEN p_date IS NULL OR p_name IS DISTINCT FROM name OR p_lat IS DISTINCT FROM lat
+                              OR p_lon IS DISTINCT FROM lon OR p_capacity IS DISTINCT FROM capacity
+                              OR p_region_id IS DISTINCT FROM region_id OR p_station_type IS DISTINCT FROM station_type
+                         THEN 1 ELSE 0 END) OVER (PARTITION BY system_key, station_id ORDER BY date) AS version
+           FROM lagged),
 runs AS (SELECT system_key, station_id, version, min(date) AS valid_from, count(*) AS copies,
                 any_value(name) AS name, any_value(lat) AS lat, any_value(lon) AS lon, any_value(capacity) AS capacity,
                 any_value(region_id) AS region_id, any_value(station_type) AS station_type

@@ -34,46 +34,6 @@ def discovery_records(records: DataFrame, systems: DataFrame) -> DataFrame:
     return records.join(registry, ["system_key", "url"], "left_semi")
 
 
-def _feed_list(doc: Column, payload: Column) -> dict[str, Column]:
-    """The rule, chosen member and feed list of one discovery document."""
-    data = J.field(doc, "$.data")
-    data_ok = data.isNull() | J.is_object(data)
-    flat = F.try_variant_get(doc, "$.data.feeds", "array<variant>")
-
-    # Rule 2: the first preferred language member that is an object.
-    lang_key = F.lit(None).cast("string")
-    lang_value = F.lit(None).cast("variant")
-    for lang in reversed(PREFERRED_LANGUAGES):
-        member = J.field(doc, f"$.data['{lang}']")
-        hit = J.is_object(member)
-        lang_key = F.when(hit, F.lit(lang)).otherwise(lang_key)
-        lang_value = F.when(hit, member).otherwise(lang_value)
-    lang_feeds = J.field(lang_value, "$.feeds")
-    lang_list = F.when(lang_feeds.isNull(), F.array().cast("array<variant>")).otherwise(J.as_array(lang_feeds))
-
-    # Rule 3: members of data in document order (a map keeps the order of the text).
-    members = F.from_json(payload, "data map<string,variant>").getField("data")
-    usable = F.filter(
-        F.map_entries(members),
-        lambda e: J.is_object(e["value"]) & F.try_variant_get(e["value"], "$.feeds", "array<variant>").isNotNull(),
-    )
-    first = F.get(usable, 0)
-    fallback_key = first["key"]
-    fallback_list = F.try_variant_get(first["value"], "$.feeds", "array<variant>")
-
-    rule = (
-        F.when(~data_ok, F.lit(None))
-        .when(flat.isNotNull(), F.lit(1))
-        .when(lang_key.isNotNull(), F.when(lang_list.isNotNull(), F.lit(2)))
-        .when(fallback_key.isNotNull(), F.lit(3))
-    )
-    return {
-        "rule": rule,
-        "chosen_key": F.when(rule == 2, lang_key).when(rule == 3, fallback_key),
-        "feeds": F.when(rule == 1, flat).when(rule == 2, lang_list).when(rule == 3, fallback_list),
-    }
-
-
 def extract_feed_list(discovery: DataFrame) -> DataFrame:
     """Where each discovery document keeps its feed list.
 
@@ -82,29 +42,77 @@ def extract_feed_list(discovery: DataFrame) -> DataFrame:
     other non-array is an error).  Rule 3: the first member of ``data``, in
     document order, that is an object with an array ``feeds``.  Otherwise
     ``no_feed_list``.  Keeps ``feeds`` (array of VARIANT) for the catalog.
+
+    Each candidate is computed once in its own projection; the members of
+    ``data`` are read in document order (a map keeps the order of the text,
+    a VARIANT object does not) and only when rules 1 and 2 do not apply.
     """
     parsed = L.parse_records(discovery)
-    staged = parsed.select("landing_seq", "system_key", "snapshot_ts", "error", "doc", "payload")
-    parts = _feed_list(F.col("doc"), F.col("payload"))
-    listed = staged.select(
+    doc = F.col("doc")
+    data = J.field(doc, "$.data")
+    languages = [J.field(doc, f"$.data['{lang}']") for lang in PREFERRED_LANGUAGES]
+    candidates = parsed.select(
+        "landing_seq",
+        "system_key",
+        "snapshot_ts",
+        "error",
+        "payload",
+        (data.isNull() | J.is_object(data)).alias("data_ok"),
+        F.try_variant_get(doc, "$.data.feeds", "array<variant>").alias("flat"),
+        *[F.when(J.is_object(v), v).alias(f"lang_{i}") for i, v in enumerate(languages)],
+    )
+    lang_key = F.lit(None).cast("string")
+    lang_value = F.lit(None).cast("variant")
+    for i, lang in reversed(list(enumerate(PREFERRED_LANGUAGES))):
+        hit = F.col(f"lang_{i}").isNotNull()
+        lang_key = F.when(hit, F.lit(lang)).otherwise(lang_key)
+        lang_value = F.when(hit, F.col(f"lang_{i}")).otherwise(lang_value)
+    need_members = F.col("error").isNull() & F.col("data_ok") & F.col("flat").isNull() & lang_key.isNull()
+    members = F.from_json(F.col("payload"), "data map<string,variant>").getField("data")
+    usable = F.filter(
+        F.map_entries(members),
+        lambda e: F.try_variant_get(e["value"], "$.feeds", "array<variant>").isNotNull() & J.is_object(e["value"]),
+    )
+    chosen = candidates.select(
+        "landing_seq",
+        "system_key",
+        "snapshot_ts",
+        "error",
+        "data_ok",
+        "flat",
+        lang_key.alias("lang_key"),
+        J.field(lang_value, "$.feeds").alias("lang_feeds"),
+        F.when(need_members, F.get(usable, 0)).alias("member"),
+    )
+    lang_list = F.when(F.col("lang_feeds").isNull(), F.array().cast("array<variant>")).otherwise(J.as_array(F.col("lang_feeds")))
+    ruled = chosen.select(
         "landing_seq",
         "system_key",
         "snapshot_ts",
         "error",
-        F.when(F.col("error").isNull(), parts["rule"]).cast("int").alias("rule"),
-        F.when(F.col("error").isNull(), parts["chosen_key"]).alias("chosen_key"),
-        F.when(F.col("error").isNull(), parts["feeds"]).alias("feeds"),
+        F.when(F.col("error").isNotNull() | ~F.col("data_ok"), F.lit(None))
+        .when(F.col("flat").isNotNull(), F.lit(1))
+        .when(F.col("lang_key").isNotNull(), F.when(lang_list.isNotNull(), F.lit(2)))
+        .when(F.col("member").isNotNull(), F.lit(3))
+        .cast("int")
+        .alias("rule"),
+        "flat",
+        "lang_key",
+        lang_list.alias("lang_list"),
+        F.col("member.key").alias("member_key"),
+        F.try_variant_get(F.col("member.value"), "$.feeds", "array<variant>").alias("member_list"),
     )
-    failed = F.col("error").isNotNull() | F.col("rule").isNull()
-    return listed.select(
+    rule = F.col("rule")
+    feeds = F.when(rule == 1, F.col("flat")).when(rule == 2, F.col("lang_list")).when(rule == 3, F.col("member_list"))
+    return ruled.select(
         "landing_seq",
         "system_key",
         "snapshot_ts",
-        F.when(~failed, F.col("rule")).alias("rule"),
-        F.when(~failed, F.col("chosen_key")).alias("chosen_key"),
-        F.when(~failed, F.size("feeds")).cast("int").alias("entries"),
-        F.when(F.col("error").isNotNull(), F.col("error")).when(failed, F.lit(NO_FEED_LIST)).alias("error"),
-        F.when(~failed, F.col("feeds")).alias("feeds"),
+        "rule",
+        F.when(rule == 2, F.col("lang_key")).when(rule == 3, F.col("member_key")).alias("chosen_key"),
+        F.when(rule.isNotNull(), F.size(feeds)).cast("int").alias("entries"),
+        F.when(F.col("error").isNotNull(), F.col("error")).when(rule.isNull(), F.lit(NO_FEED_LIST)).alias("error"),
+        feeds.alias("feeds"),
     )
 
 

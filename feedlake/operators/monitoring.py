@@ -62,7 +62,7 @@ WITH polls AS (SELECT DISTINCT system_key, snapshot_ts FROM {STATUS_TABLE_SQL}),
 paired AS (SELECT system_key, snapshot_ts AS gap_start,
                   lead(snapshot_ts) OVER (PARTITION BY system_key ORDER BY snapshot_ts) AS gap_end FROM polls)
 SELECT system_key, gap_start, gap_end, CAST(floor(epoch_us(gap_end) - epoch_us(gap_start)) // 1000000 AS BIGINT) AS gap_seconds
-FROM paired WHERE epoch_us(gap_end) - epoch_us(gap_start) > 60 * 60 * 1000000
+FROM paired WHERE epoch_us(gap_end) - epoch_us(gap_start) > 3600000000
 """
 
 

@@ -31,9 +31,14 @@ def dedup_records(landing: DataFrame) -> DataFrame:
     """One row per landed record: copies sharing ``landing_seq`` are dropped.
 
     Records with the same content but a different ``landing_seq`` are separate
-    fetches and are all kept.
+    fetches and are all kept.  The records are hash-partitioned by
+    ``landing_seq`` into ``spark.sql.shuffle.partitions`` parts, which the
+    de-duplication reuses; the explicit count keeps adaptive execution from
+    folding the small landing log into one task, since every later step
+    parses payloads and is bound by CPU, not by bytes.
     """
-    return landing.dropDuplicates(["landing_seq"])
+    parts = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return landing.repartition(parts, "landing_seq").dropDuplicates(["landing_seq"])
 
 
 def parse_records(records: DataFrame) -> DataFrame:
