@@ -15,7 +15,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.session import broadcast_if_small
 
 STATION = ["system_key", "station_id"]
 
@@ -28,7 +27,7 @@ def by_station(rows: DataFrame) -> DataFrame:
 def status_local_time(status: DataFrame, registry: DataFrame) -> DataFrame:
     """Wall-clock time and day of each stored poll in its system's IANA zone."""
     polls = status.select("system_key", "snapshot_ts").distinct()
-    zones = broadcast_if_small(registry.select("system_key", "timezone"))
+    zones = registry.select("system_key", "timezone")
     # Shift the instant by the zone's offset at that instant, then drop the zone
     # (the session clock is UTC, so the cast keeps the shifted wall-clock time).
     local = F.from_utc_timestamp("snapshot_ts", F.col("timezone")).cast("timestamp_ntz")

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import coerce as C
 from feedlake.functions import json as J
-from feedlake.session import broadcast_if_small
 from feedlake.sources import landing as L
 from feedlake.sources import registry as R
 
@@ -30,7 +29,7 @@ POLL = ["system_key", "snapshot_ts"]
 
 def discovery_records(records: DataFrame, systems: DataFrame) -> DataFrame:
     """Records whose URL is the discovery URL of their (registered) system."""
-    registry = broadcast_if_small(systems.select("system_key", F.col("discovery_url").alias("url")))
+    registry = systems.select("system_key", F.col("discovery_url").alias("url"))
     return records.join(registry, ["system_key", "url"], "left_semi")
 
 
@@ -140,43 +139,71 @@ def resolve_feeds(feed_lists: DataFrame) -> DataFrame:
 
 
 def selected_records(records: DataFrame, systems: DataFrame) -> DataFrame:
-    return records.join(broadcast_if_small(systems.select("system_key")), "system_key", "left_semi")
+    return records.join(systems.select("system_key"), "system_key", "left_semi")
 
 
-def match_feed_documents(records: DataFrame, selected: DataFrame, feed_lists: DataFrame, catalog: DataFrame) -> DataFrame:
+def catalog_urls(feed_lists: DataFrame, names: dict[str, str]) -> DataFrame:
+    """Per discovery record, the URL of each named feed (its last complete entry).
+
+    Computed inside the record's own feed list, so it needs no shuffle; the
+    full catalog (``resolve_feeds``) is only built when asked for.
+    """
+
+    def last_url(feed_name: str) -> Column:
+        entries = F.filter(
+            F.col("feeds"),
+            lambda f: J.is_object(f)
+            & J.present(f, "$.url")
+            & (C.identifier(J.field(f, "$.name")) == F.lit(feed_name)),
+        )
+        return C.identifier(J.field(F.try_element_at(entries, F.lit(-1)), "$.url"))
+
+    usable = F.col("error").isNull() & (F.size("feeds") > 0)
+    return feed_lists.select(
+        "landing_seq",
+        "system_key",
+        "snapshot_ts",
+        "error",
+        *[F.when(usable, last_url(feed)).alias(column) for column, feed in names.items()],
+    )
+
+
+def match_polls(records: DataFrame, selected: DataFrame, urls: DataFrame) -> DataFrame:
     """One row per poll of the selected systems with its discovery, status and information records.
 
-    ``discovery_seq`` is the poll's first discovery record; the status and
-    information URLs come from that record's catalog; ``status_seq`` and
-    ``info_seq`` are the poll's first records fetched from those URLs.
+    ``urls`` is ``catalog_urls`` of the discovery records (``status_url``,
+    ``info_url``, ``error``).  ``discovery_seq`` is the poll's first discovery
+    record; ``status_seq`` and ``info_seq`` are the poll's first records
+    fetched from that record's URLs.
     """
     meta = selected_records(records.select("landing_seq", "system_key", "snapshot_ts", "url"), selected)
     by_url = meta.groupBy("system_key", "snapshot_ts", "url").agg(F.min("landing_seq").alias("seq"))
     polls = by_url.select(*POLL).distinct()
-    discovery = feed_lists.groupBy(*POLL).agg(F.min("landing_seq").alias("discovery_seq"))
-    feeds = catalog.where(F.col("feed_name").isin(STATUS_FEED, INFO_FEED)).groupBy(
-        F.col("landing_seq").alias("discovery_seq")
-    ).agg(
-        F.max(F.when(F.col("feed_name") == STATUS_FEED, F.col("url"))).alias("status_url"),
-        F.max(F.when(F.col("feed_name") == INFO_FEED, F.col("url"))).alias("info_url"),
+    first = urls.groupBy(*POLL).agg(F.min("landing_seq").alias("discovery_seq"))
+    chosen = first.join(
+        urls.select(
+            F.col("landing_seq").alias("discovery_seq"), "status_url", "info_url", F.col("error").alias("discovery_error")
+        ),
+        "discovery_seq",
     )
     status_docs = by_url.select(*POLL, F.col("url").alias("status_url"), F.col("seq").alias("status_seq"))
     info_docs = by_url.select(*POLL, F.col("url").alias("info_url"), F.col("seq").alias("info_seq"))
     return (
-        polls.join(discovery, POLL, "left")
-        .join(feeds, "discovery_seq", "left")
+        polls.join(chosen, POLL, "left")
         .join(status_docs, [*POLL, "status_url"], "left")
         .join(info_docs, [*POLL, "info_url"], "left")
-        .select("system_key", "snapshot_ts", "discovery_seq", "status_url", "status_seq", "info_url", "info_seq")
+        .select(
+            "system_key", "snapshot_ts", "discovery_seq", "status_url", "status_seq", "info_url", "info_seq", "discovery_error"
+        )
     )
 
 
-def catalog_missing_feeds(matched: DataFrame, feed_lists: DataFrame) -> DataFrame:
+def catalog_missing_feeds(matched: DataFrame) -> DataFrame:
     """Polls with no usable catalog, or a catalog without the status or information feed."""
-    usable = feed_lists.where(F.col("error").isNull()).select(*POLL).distinct().withColumn("has_catalog", F.lit(True))
-    flagged = matched.join(usable, POLL, "left").select(
+    no_catalog = F.col("discovery_seq").isNull() | F.col("discovery_error").isNotNull()
+    flagged = matched.select(
         *POLL,
-        F.col("has_catalog").isNull().alias("no_catalog"),
+        no_catalog.alias("no_catalog"),
         F.col("status_url").isNull().alias("missing_status"),
         F.col("info_url").isNull().alias("missing_information"),
     )
@@ -204,7 +231,7 @@ def feed_catalog_history(catalog: DataFrame) -> DataFrame:
 
 def unregistered_system_documents(records: DataFrame, systems: DataFrame) -> DataFrame:
     """Landed records of system keys missing from the registry."""
-    unknown = records.join(broadcast_if_small(systems.select("system_key")), "system_key", "left_anti")
+    unknown = records.join(systems.select("system_key"), "system_key", "left_anti")
     return unknown.groupBy("system_key").agg(
         F.count_distinct("landing_seq").alias("records"),
         F.count_distinct("snapshot_ts").alias("polls"),

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.operators.integrity import FRESHNESS_LIMIT_MINUTES, GRAIN, minutes_between
-from feedlake.session import broadcast_if_small
 from feedlake.sources import registry as R
 
 SCHEDULED_POLLS_PER_DAY = 48
@@ -219,7 +218,7 @@ FROM newest
 def systems_not_reporting(status: DataFrame, registry: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Enabled systems with no stored rows, or whose newest row is over two hours old."""
     fresh = freshness_by_system(status, as_of)
-    systems = broadcast_if_small(R.enabled(registry).select("system_key"))
+    systems = R.enabled(registry).select("system_key")
     joined = systems.join(fresh, "system_key", "left")
     reason = F.when(F.col("newest_snapshot").isNull(), F.lit("no_rows")).when(
         F.col("minutes_old") > FRESHNESS_LIMIT_MINUTES, F.lit("stale")

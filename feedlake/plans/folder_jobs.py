@@ -121,18 +121,17 @@ def resolve_feeds(spark: SparkSession, folder: str) -> DataFrame:
     return Disc.resolve_feeds(_feed_lists(_tables(spark, folder)))
 
 
-def _matched(t: TableFolder) -> tuple[DataFrame, DataFrame]:
+def _matched(t: TableFolder) -> DataFrame:
     registry = t.registry()
     return I.matched_polls(L.dedup_records(t.landing()), registry, R.select_systems(registry))
 
 
 def match_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _matched(_tables(spark, folder))[0]
+    return _matched(_tables(spark, folder)).drop("discovery_error")
 
 
 def catalog_missing_feeds(spark: SparkSession, folder: str) -> DataFrame:
-    matched, feed_lists = _matched(_tables(spark, folder))
-    return Disc.catalog_missing_feeds(matched, feed_lists)
+    return Disc.catalog_missing_feeds(_matched(_tables(spark, folder)))
 
 
 def feed_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -150,8 +149,8 @@ def _status_decisions(t: TableFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
     spark = t.spark
     records = L.dedup_records(t.landing())
     registry = t.registry()
-    matched = freeze(I.matched_polls(records, registry, R.select_systems(registry))[0])
-    verdicts = freeze(I.role_verdicts(records, I.document_roles(matched)))
+    matched = freeze(I.matched_polls(records, registry, R.select_systems(registry)), "polls")
+    verdicts = freeze(I.role_verdicts(records, I.document_roles(matched)), "verdicts")
     empty_log = t.lake(new_run_folder(spark, "no-log")).log(spark)
     status = A.admit_new_status(matched, verdicts.where(F.col("kind") == D.STATUS), t.status(), empty_log)
     return matched, verdicts, status

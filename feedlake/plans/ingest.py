@@ -68,12 +68,16 @@ def document_roles(matched: DataFrame) -> DataFrame:
     return status.unionByName(info).distinct()
 
 
-def matched_polls(records: DataFrame, registry: DataFrame, selected: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Polls of the selected systems with their documents, and the feed lists."""
+def matched_polls(records: DataFrame, registry: DataFrame, selected: DataFrame) -> DataFrame:
+    """Polls of the selected systems with their documents and discovery error.
+
+    The per-discovery-record URLs are small and read three times by the
+    matching, so they are frozen first.
+    """
     chosen = Disc.selected_records(records, selected)
     feed_lists = Disc.extract_feed_list(Disc.discovery_records(chosen, registry))
-    catalog = Disc.resolve_feeds(feed_lists)
-    return Disc.match_feed_documents(records, selected, feed_lists, catalog), feed_lists
+    urls = freeze(Disc.catalog_urls(feed_lists, {"status_url": Disc.STATUS_FEED, "info_url": Disc.INFO_FEED}), "catalog")
+    return Disc.match_polls(records, selected, urls)
 
 
 def role_verdicts(records: DataFrame, roles: DataFrame) -> DataFrame:
@@ -96,15 +100,14 @@ def plan_polls(
     document) and each feeds several later steps, so both are checkpointed:
     the landing log is parsed once and the plans stay short.
     """
-    matched, feed_lists = matched_polls(records, registry, selected)
-    discovery_error = feed_lists.select(F.col("landing_seq").alias("discovery_seq"), F.col("error").alias("discovery_error"))
-    matched = matched.join(discovery_error, "discovery_seq", "left")
+    matched = matched_polls(records, registry, selected)
     if arrival_order:
         arrival = Disc.selected_records(records, selected).groupBy(*Disc.POLL).agg(F.max("landing_seq").alias("arrival"))
         matched = matched.join(arrival, Disc.POLL)
-    matched = freeze(matched)
+    matched = freeze(matched, "polls")
     verdicts = freeze(
-        role_verdicts(records, document_roles(matched)).select("landing_seq", "kind", "error", "feed_last_updated", "entries")
+        role_verdicts(records, document_roles(matched)).select("landing_seq", "kind", "error", "feed_last_updated", "entries"),
+        "verdicts",
     )
     status_verdicts = verdicts.where(F.col("kind") == D.STATUS)
     info_verdicts = verdicts.where(F.col("kind") == D.INFORMATION)
@@ -186,7 +189,7 @@ def ingest(
     polls = plan_polls(
         records, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark), arrival_order
     )
-    plan = IngestPlan(freeze(polls))
+    plan = IngestPlan(freeze(polls, "decisions"))
     append_admitted(records, plan, lake, with_log=write_log)
     return plan.log()
 
@@ -196,7 +199,7 @@ def _frozen_plan(spark: SparkSession, landing: DataFrame, registry: DataFrame, l
     selected = R.select_systems(registry)
     records = L.dedup_records(landing)
     polls = plan_polls(records, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark))
-    return records, IngestPlan(freeze(polls))
+    return records, IngestPlan(freeze(polls, "decisions"))
 
 
 def append_new_status(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> DataFrame:

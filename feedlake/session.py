@@ -6,7 +6,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -39,19 +38,18 @@ def new_run_folder(spark: SparkSession, label: str) -> str:
     return f"{workspace(spark)}/{label}-{uuid.uuid4().hex[:16]}"
 
 
-def freeze(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` into the reliable checkpoint folder and cut its lineage.
+def freeze(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared workspace and read it back.
 
-    Used before a job appends to a table it has just read, so that the decision
-    computed from the old contents cannot change while the append runs, and
-    so that a lost executor recomputes from the checkpoint, not from the lake.
+    This cuts the lineage in one pass (a reliable ``checkpoint()`` would run
+    the plan twice), gives later joins true sizes, and lets a lost executor
+    recompute from the written table instead of from the lake.  Used before a
+    job appends to a table it has just read, so that the decision computed
+    from the old contents cannot change while the append runs, and for small
+    tables that several later steps read.
     """
-    workspace(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_folder(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
-
-def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """Broadcast ``df`` only after counting it; larger inputs stay shuffled."""
-    if df.count() <= max_rows:
-        return F.broadcast(df)
-    return df
