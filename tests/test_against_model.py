@@ -1,0 +1,106 @@
+"""The JSON-facing jobs against the plain-Python model, over the stored tables."""
+
+from __future__ import annotations
+
+import math
+
+import pyarrow.parquet as pq
+import pytest
+
+from feedlake.plans import folder_jobs as jobs
+
+from . import feed_model as M
+
+
+@pytest.fixture(scope="module")
+def folder(data_dir):
+    return f"{data_dir}/sf0.001"
+
+
+@pytest.fixture(scope="module")
+def landing(folder):
+    return pq.read_table(f"{folder}/feed_landing.parquet").to_pylist()
+
+
+def _records(landing):
+    out = {}
+    for r in landing:
+        out.setdefault(r["landing_seq"], r)
+    return out
+
+
+def _kind(url):
+    return "status" if url.endswith("station_status.json") else "information" if url.endswith("station_information.json") else None
+
+
+def _same(a, b):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=0, abs_tol=1e-12)
+    return a == b
+
+
+def test_validate_documents(spark, folder, landing):
+    expected = {s: M.verdict(r["payload"], _kind(r["url"])) for s, r in _records(landing).items() if _kind(r["url"])}
+    got = {r.landing_seq: r.error for r in jobs.validate_documents(spark, folder).collect()}
+    assert got == expected
+
+
+def test_normalise_status(spark, folder, landing):
+    expected = {}
+    for seq, r in _records(landing).items():
+        if _kind(r["url"]) == "status" and M.verdict(r["payload"], "status") is None:
+            for pos, row in enumerate(M.status_rows(r["payload"])):
+                expected[(seq, pos)] = row
+    got = {
+        (r.landing_seq, r.pos): (
+            r.feed_last_updated, r.station_id, r.num_bikes_available, r.num_ebikes_available, r.num_bikes_disabled,
+            r.num_docks_available, r.num_docks_disabled, r.is_installed, r.is_renting, r.is_returning, r.last_reported,
+        )
+        for r in jobs.normalise_status(spark, folder).collect()
+    }
+    assert got == expected
+
+
+def test_normalise_information(spark, folder, landing):
+    expected = {}
+    for seq, r in _records(landing).items():
+        if _kind(r["url"]) == "information" and M.verdict(r["payload"], "information") is None:
+            for pos, row in enumerate(M.info_rows(r["payload"])):
+                expected[(seq, pos)] = row
+    got = {
+        (r.landing_seq, r.pos): (r.station_id, r.name, r.lat, r.lon, r.capacity, r.region_id, r.station_type)
+        for r in jobs.normalise_information(spark, folder).collect()
+    }
+    assert got.keys() == expected.keys()
+    assert all(all(_same(a, b) for a, b in zip(got[k], expected[k])) for k in got)
+
+
+def test_extract_feed_list(spark, folder, landing):
+    registry = pq.read_table(f"{folder}/bike_systems.parquet").to_pylist()
+    discovery = {r["system_key"]: r["discovery_url"] for r in registry}
+    expected = {}
+    for seq, r in _records(landing).items():
+        if discovery.get(r["system_key"]) == r["url"]:
+            found = M.feed_list(r["payload"])
+            expected[seq] = (None, None, None, found) if isinstance(found, str) else (found[0], found[1], len(found[2]), None)
+    got = {r.landing_seq: (r.rule, r.chosen_key, r.entries, r.error) for r in jobs.extract_feed_list(spark, folder).collect()}
+    assert got == expected
+
+
+def test_ingest_log(spark, folder, landing):
+    registry = pq.read_table(f"{folder}/bike_systems.parquet").to_pylist()
+    stored = set()
+    for name in ("status_lake", "status_lake_legacy"):
+        for r in pq.read_table(f"{folder}/{name}.parquet", columns=["system_key", "date", "snapshot_ts", "feed_last_updated"]).to_pylist():
+            flu = r["feed_last_updated"]
+            stored.add((r["system_key"], r["date"], flu if flu not in (None, 0) else M.epoch(r["snapshot_ts"])))
+    days = {(r["system_key"], r["date"]) for r in pq.read_table(f"{folder}/info_lake.parquet", columns=["system_key", "date"]).to_pylist()}
+    expected = M.ingest_log(landing, registry, stored, days)
+    got = {
+        (r.system, r.snapshot_ts.replace(tzinfo=None)): (r.status_rows, r.status_skipped, r.info_rows, r.info_skipped, r.feed_stamp, r.error)
+        for r in jobs.ingest_snapshots(spark, folder).collect()
+    }
+    expected = {(k[0], k[1].replace(tzinfo=None)): v for k, v in expected.items()}
+    assert got.keys() == expected.keys()
+    diff = {k: (got[k], expected[k]) for k in got if got[k] != expected[k]}
+    assert not diff, list(diff.items())[:5]
