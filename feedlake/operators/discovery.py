@@ -240,16 +240,29 @@ def unregistered_system_documents(records: DataFrame, systems: DataFrame) -> Dat
     )
 
 
-def late_landing_report(records: DataFrame) -> DataFrame:
+LANDING_BLOCK = 4096
+
+
+def late_landing_report(records: DataFrame, block: int = LANDING_BLOCK) -> DataFrame:
     """Records that landed after a record of a later poll of the same system.
 
-    A running maximum over the system's landing order: the window is
-    partitioned by system and ordered by ``landing_seq``, so each task streams
-    one system's log in arrival order.
+    ``newest_before`` is a running maximum over the system's landing order.
+    The order is cut into blocks of ``block`` landing positions: a window over
+    the (small) per-block maxima gives what came before each block, and a
+    window within the block gives the rest, so no window partition holds more
+    than one block of one system, however large that system is.
     """
-    arrival = Window.partitionBy("system_key").orderBy("landing_seq").rowsBetween(Window.unboundedPreceding, -1)
-    newest = records.select(
-        "landing_seq", "system_key", "snapshot_ts", "landed_at", F.max("snapshot_ts").over(arrival).alias("newest_before")
+    blocked = records.select(
+        "landing_seq", "system_key", "snapshot_ts", "landed_at", F.floor(F.col("landing_seq") / F.lit(block)).alias("block")
+    )
+    block_max = blocked.groupBy("system_key", "block").agg(F.max("snapshot_ts").alias("block_newest"))
+    earlier_blocks = Window.partitionBy("system_key").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = block_max.select("system_key", "block", F.max("block_newest").over(earlier_blocks).alias("carried"))
+    within = Window.partitionBy("system_key", "block").orderBy("landing_seq").rowsBetween(Window.unboundedPreceding, -1)
+    newest = (
+        blocked.withColumn("in_block", F.max("snapshot_ts").over(within))
+        .join(carried, ["system_key", "block"], "left")
+        .withColumn("newest_before", F.greatest("in_block", "carried"))
     )
     return newest.where(F.col("newest_before") > F.col("snapshot_ts")).select(
         "landing_seq",

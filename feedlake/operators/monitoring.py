@@ -46,12 +46,22 @@ FROM {STATUS_TABLE_SQL} GROUP BY 1, 2
 
 
 def collection_gaps(status: DataFrame, gap_minutes: int = GAP_MINUTES) -> DataFrame:
-    """Neighbouring stored snapshots of a system more than ``gap_minutes`` apart."""
-    polls = status.select("system_key", "snapshot_ts").distinct()
-    order = Window.partitionBy("system_key").orderBy("snapshot_ts")
-    paired = polls.select("system_key", F.col("snapshot_ts").alias("gap_start"), F.lead("snapshot_ts").over(order).alias("gap_end"))
+    """Neighbouring stored snapshots of a system more than ``gap_minutes`` apart.
+
+    Polls are paired within each UTC day by a window over that day only, and
+    each day's first poll is paired with the last poll of the system's
+    previous day with polls, found by a window over one row per day; no
+    window partition grows with the length of the history.
+    """
+    polls = status.select("system_key", "snapshot_ts", F.to_date("snapshot_ts").alias("day")).distinct()
+    in_day = Window.partitionBy("system_key", "day").orderBy("snapshot_ts")
+    same_day = polls.select("system_key", F.col("snapshot_ts").alias("gap_start"), F.lead("snapshot_ts").over(in_day).alias("gap_end"))
+    days = polls.groupBy("system_key", "day").agg(F.min("snapshot_ts").alias("first"), F.max("snapshot_ts").alias("last"))
+    by_day = Window.partitionBy("system_key").orderBy("day")
+    across = days.select("system_key", F.lag("last").over(by_day).alias("gap_start"), F.col("first").alias("gap_end"))
+    pairs = same_day.unionByName(across).where(F.col("gap_start").isNotNull() & F.col("gap_end").isNotNull())
     micros = F.unix_micros("gap_end") - F.unix_micros("gap_start")
-    return paired.where(micros > F.lit(gap_minutes * 60_000_000)).select(
+    return pairs.where(micros > F.lit(gap_minutes * 60_000_000)).select(
         "system_key", "gap_start", "gap_end", F.floor(micros / F.lit(1_000_000)).cast("bigint").alias("gap_seconds")
     )
 

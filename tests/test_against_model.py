@@ -104,3 +104,22 @@ def test_ingest_log(spark, folder, landing):
     assert got.keys() == expected.keys()
     diff = {k: (got[k], expected[k]) for k in got if got[k] != expected[k]}
     assert not diff, list(diff.items())[:5]
+
+
+@pytest.mark.parametrize("block", [3, 4096])
+def test_late_landing_report(spark, folder, landing, block):
+    from feedlake.operators import discovery as Disc
+    from feedlake.sources import landing as L
+    from feedlake.sources.tables import TableFolder
+
+    records = sorted(_records(landing).values(), key=lambda r: r["landing_seq"])
+    expected, newest = {}, {}
+    for r in records:
+        before = newest.get(r["system_key"])
+        if before is not None and before > r["snapshot_ts"]:
+            expected[r["landing_seq"]] = before.replace(tzinfo=None)
+        if before is None or r["snapshot_ts"] > before:
+            newest[r["system_key"]] = r["snapshot_ts"]
+    table = L.dedup_records(TableFolder(spark, folder).landing())
+    got = {r.landing_seq: r.newest_before for r in Disc.late_landing_report(table, block=block).collect()}
+    assert got == expected
