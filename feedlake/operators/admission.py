@@ -29,14 +29,33 @@ def stamp_of_stored(status: DataFrame) -> Column:
     return F.when(F.coalesce(stamp, F.lit(0)) != 0, stamp).otherwise(F.unix_seconds("snapshot_ts"))
 
 
-def stored_status_keys(status: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
-    """Status keys already stored, restricted to the given ``(system_key, date)`` days.
+# Most distinct systems or days whose values are passed to the lake scan as a
+# partition filter; a larger batch falls back to the semi-join alone.
+PRUNING_VALUES_LIMIT = 10_000
+
 
-    The day restriction is a semi-join on the lake's partition columns, so a
-    partitioned lake reads only the folders of the batch's days.
+def prune_to_days(table: DataFrame, days: DataFrame) -> DataFrame:
+    """Rows of a lake table on the given ``(system_key, date)`` days.
+
+    The batch's distinct systems and days (a handful of values, counted
+    before they are collected) become literal filters on the partition
+    columns, so only those folders are listed and read; the semi-join then
+    keeps exactly the wanted pairs.
     """
     wanted = days.select(F.col("system_key").alias("system"), "date").distinct()
-    lake_keys = status.join(wanted, ["system", "date"], "left_semi").select(
+    systems = wanted.select("system").distinct().limit(PRUNING_VALUES_LIMIT + 1).collect()
+    dates = wanted.select("date").distinct().limit(PRUNING_VALUES_LIMIT + 1).collect()
+    if len(systems) <= PRUNING_VALUES_LIMIT and len(dates) <= PRUNING_VALUES_LIMIT:
+        table = table.where(
+            F.col("system").isin([r.system for r in systems if r.system is not None])
+            & F.col("date").isin([r.date for r in dates if r.date is not None])
+        )
+    return table.join(wanted, ["system", "date"], "left_semi")
+
+
+def stored_status_keys(status: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
+    """Status keys already stored, restricted to the given ``(system_key, date)`` days."""
+    lake_keys = prune_to_days(status, days).select(
         F.col("system").alias("system_key"), "date", stamp_of_stored(status).alias("feed_stamp")
     )
     written = F.col("status_skipped") == F.lit(False)
@@ -47,8 +66,7 @@ def stored_status_keys(status: DataFrame, log: DataFrame, days: DataFrame) -> Da
 
 
 def stored_information_days(information: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
-    wanted = days.select(F.col("system_key").alias("system"), "date").distinct()
-    lake_days = information.join(wanted, ["system", "date"], "left_semi").select(
+    lake_days = prune_to_days(information, days).select(
         F.col("system").alias("system_key"), "date"
     )
     log_days = log.where(F.col("info_skipped") == F.lit(False)).select(

@@ -147,7 +147,7 @@ def plan_polls(
     )
 
 
-def _rows_of(records: DataFrame, seqs: DataFrame, kind: str) -> DataFrame:
+def document_rows(records: DataFrame, seqs: DataFrame, kind: str) -> DataFrame:
     """Typed entries of the given documents, unnested after a rebalance by system and day."""
     chosen = records.join(seqs, "landing_seq", "left_semi").withColumn("date", F.to_date("snapshot_ts"))
     spread = chosen.hint("rebalance", "system_key", "date").drop("date")
@@ -157,9 +157,9 @@ def _rows_of(records: DataFrame, seqs: DataFrame, kind: str) -> DataFrame:
 
 def append_admitted(records: DataFrame, plan: IngestPlan, lake: K.Lake, with_log: bool = True) -> None:
     """Append the written documents' rows, then (unless told not to) the log rows."""
-    K.append_status(D.status_rows(_rows_of(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos"), lake.status_path)
+    K.append_status(D.status_rows(document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos"), lake.status_path)
     K.append_information(
-        D.information_rows(_rows_of(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos"), lake.info_path
+        D.information_rows(document_rows(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos"), lake.info_path
     )
     if with_log:
         K.append_log(plan.log(), lake.log_path)
@@ -205,7 +205,7 @@ def _frozen_plan(spark: SparkSession, landing: DataFrame, registry: DataFrame, l
 def append_new_status(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> DataFrame:
     """Append only the status rows of admitted status documents; returns the decisions."""
     records, plan = _frozen_plan(spark, landing, registry, lake)
-    rows = D.status_rows(_rows_of(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
+    rows = D.status_rows(document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
     K.append_status(rows, lake.status_path)
     return plan.polls
 
@@ -213,7 +213,7 @@ def append_new_status(spark: SparkSession, landing: DataFrame, registry: DataFra
 def append_new_information(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> DataFrame:
     """Append only the daily information copies admitted for the polls; returns the decisions."""
     records, plan = _frozen_plan(spark, landing, registry, lake)
-    rows = D.information_rows(_rows_of(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
+    rows = D.information_rows(document_rows(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
     K.append_information(rows, lake.info_path)
     return plan.polls
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from feedlake import schemas
+from feedlake.operators import admission as A
 from feedlake.operators import documents as D
 from feedlake.plans import ingest as I
 from feedlake.session import freeze, use_utc
@@ -88,19 +89,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry
     """Take up the polls of one micro-batch; safe to run again for the same batch."""
     use_utc(spark)
     selected = R.select_systems(registry)
-    arrived = freeze(L.dedup_records(batch))
-    seen = _read_records(spark, lake)
+    arrived = freeze(L.dedup_records(batch), "arrived")
+    touched = freeze(arrived.select(*POLL).distinct(), "touched")
+    # The days of one micro-batch: a copy of a record always has its day.
+    dates = [r.date for r in touched.select(F.to_date("snapshot_ts").alias("date")).distinct().collect()]
+    seen = _read_records(spark, lake).where(F.col("date").isin(dates))
     fresh = arrived.join(seen.select("landing_seq"), "landing_seq", "left_anti")
     fresh.withColumn("date", F.to_date("snapshot_ts")).write.mode("append").partitionBy("date").parquet(records_path(lake))
 
-    touched = freeze(arrived.select(*POLL).distinct())
-    days = touched.select(F.to_date("snapshot_ts").alias("date")).distinct()
-    records = (
-        _read_records(spark, lake)
-        .join(days, "date", "left_semi")
-        .join(touched, POLL, "left_semi")
-        .drop("date")
-    )
+    records = _read_records(spark, lake).where(F.col("date").isin(dates)).join(touched, POLL, "left_semi").drop("date")
+    touched_days = touched.select("system_key", F.to_date("snapshot_ts").alias("date"))
     # Rows this stream wrote earlier for the touched polls are their own, not
     # stored state; archived tables always count as stored.
     stored_status = _not_of(K.read_status(spark, lake.status_path), touched, "system_key")
@@ -113,10 +111,12 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry
     polls = I.plan_polls(records, registry, selected, stored_status, stored_info, past_log, arrival_order=True)
     plan = I.IngestPlan(freeze(polls))
 
-    status = D.status_rows(I._rows_of(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
-    K.append_status(_new_only(status, K.read_status(spark, lake.status_path)), lake.status_path)
-    info = D.information_rows(I._rows_of(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
-    K.append_information(_new_only(info, K.read_information(spark, lake.info_path)), lake.info_path)
+    status = D.status_rows(I.document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
+    K.append_status(_new_only(status, A.prune_to_days(K.read_status(spark, lake.status_path), touched_days)), lake.status_path)
+    info = D.information_rows(I.document_rows(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
+    K.append_information(
+        _new_only(info, A.prune_to_days(K.read_information(spark, lake.info_path), touched_days)), lake.info_path
+    )
     plan.log().withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(
         stream_log_path(lake)
     )
