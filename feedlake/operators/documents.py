@@ -14,7 +14,7 @@ only one small row per document crosses a shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import coerce as C
@@ -175,17 +175,35 @@ def verdicts(entries: DataFrame) -> DataFrame:
         F.coalesce(F.max("misfit"), F.lit(False)).alias("any_misfit"),
         F.count("pos").alias("entries"),
     )
-    error = (
-        F.when(F.col("error").isNotNull(), F.col("error"))
-        .when(F.col("doc_bad") | F.col("any_bad"), F.lit(BAD_STRUCTURE))
-        .when(F.col("any_misfit"), F.lit(SCHEMA_MISMATCH))
-    )
+    error = _document_error(F.col("error"), F.col("doc_bad"), F.col("any_bad"), F.col("any_misfit"))
     return rolled.withColumn("error", error).drop("doc_bad", "any_bad", "any_misfit")
 
 
-def judged_entries(entries: DataFrame, judged: DataFrame) -> DataFrame:
-    """Entries with their document's final error (both sides clustered on landing_seq)."""
-    return entries.drop("error").join(judged.select("landing_seq", "error"), "landing_seq")
+def _document_error(scan_error, doc_bad, any_bad, any_misfit):
+    return (
+        F.when(scan_error.isNotNull(), scan_error)
+        .when(doc_bad | any_bad, F.lit(BAD_STRUCTURE))
+        .when(any_misfit, F.lit(SCHEMA_MISMATCH))
+    )
+
+
+def judged_entries(entries: DataFrame) -> DataFrame:
+    """Entries carrying their document's final ``error``.
+
+    The per-document roll-up is a window over ``landing_seq``; the entries
+    are already clustered on it, so this adds a sort within each task but no
+    shuffle, and the entries are typed only once.
+    """
+    document = Window.partitionBy("landing_seq")
+    return entries.withColumn(
+        "error",
+        _document_error(
+            F.col("error"),
+            F.col("doc_bad"),
+            F.coalesce(F.max("entry_bad").over(document), F.lit(False)),
+            F.coalesce(F.max("misfit").over(document), F.lit(False)),
+        ),
+    )
 
 
 def feed_records(landing: DataFrame) -> DataFrame:
@@ -212,8 +230,7 @@ def quarantine_rejected_documents(landing: DataFrame) -> DataFrame:
 
 
 def _entries_with_error(landing: DataFrame) -> DataFrame:
-    entries = document_entries(landing)
-    return judged_entries(entries, verdicts(entries)).where(F.col("pos").isNotNull())
+    return judged_entries(document_entries(landing)).where(F.col("pos").isNotNull())
 
 
 def explode_stations(landing: DataFrame) -> DataFrame:
