@@ -9,15 +9,12 @@ text is parsed once, for discovery records only.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake.functions import coerce as C
 from feedlake.functions import json as J
 from feedlake.sources import landing as L
-from feedlake.sources import registry as R
 
 NO_FEED_LIST = "no_feed_list"
 STATUS_FEED = "station_status"
@@ -288,7 +285,3 @@ def select_systems_report(records: DataFrame, systems: DataFrame) -> DataFrame:
         .join(counts, "system_key", "left")
         .withColumn("records", F.coalesce(F.col("records"), F.lit(0).cast("bigint")))
     )
-
-
-def choose(registry: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
-    return R.select_systems(registry, names)

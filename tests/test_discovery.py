@@ -8,7 +8,7 @@ from feedlake.operators import discovery as Disc
 
 from .conftest import landing_rows, registry_rows
 
-URL = "https://x.example/gbfs.json"
+URL = "https://x.example/discovery.json"
 
 
 def _feeds(tag):

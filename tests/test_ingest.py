@@ -16,7 +16,7 @@ from .conftest import landing_rows, registry_rows
 
 def _urls(system):
     base = f"https://{system}.example"
-    return f"{base}/gbfs.json", f"{base}/station_status.json", f"{base}/station_information.json"
+    return f"{base}/discovery.json", f"{base}/station_status.json", f"{base}/station_information.json"
 
 
 def _poll(seq, system, when, stamp=None, stations=None, info=None, with_status_feed=True, status_payload=None):
