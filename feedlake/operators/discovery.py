@@ -176,7 +176,9 @@ def match_polls(records: DataFrame, selected: DataFrame, urls: DataFrame) -> Dat
     meta = selected_records(records.select("landing_seq", "system_key", "snapshot_ts", "url"), selected)
     by_url = meta.groupBy("system_key", "snapshot_ts", "url").agg(F.min("landing_seq").alias("seq"))
     polls = by_url.select(*POLL).distinct()
-    first = urls.groupBy(*POLL).agg(F.min("landing_seq").alias("discovery_seq"))
+    first = urls.groupBy(*POLL).agg(
+        F.min("landing_seq").alias("discovery_seq"), F.max(F.col("error").isNull()).alias("any_usable_discovery")
+    )
     chosen = first.join(
         urls.select(
             F.col("landing_seq").alias("discovery_seq"), "status_url", "info_url", F.col("error").alias("discovery_error")
@@ -190,14 +192,27 @@ def match_polls(records: DataFrame, selected: DataFrame, urls: DataFrame) -> Dat
         .join(status_docs, [*POLL, "status_url"], "left")
         .join(info_docs, [*POLL, "info_url"], "left")
         .select(
-            "system_key", "snapshot_ts", "discovery_seq", "status_url", "status_seq", "info_url", "info_seq", "discovery_error"
+            "system_key",
+            "snapshot_ts",
+            "discovery_seq",
+            "status_url",
+            "status_seq",
+            "info_url",
+            "info_seq",
+            "discovery_error",
+            F.coalesce(F.col("any_usable_discovery"), F.lit(False)).alias("any_usable_discovery"),
         )
     )
 
 
 def catalog_missing_feeds(matched: DataFrame) -> DataFrame:
-    """Polls with no usable catalog, or a catalog without the status or information feed."""
-    no_catalog = F.col("discovery_seq").isNull() | F.col("discovery_error").isNotNull()
+    """Polls with no usable catalog, or a catalog without the status or information feed.
+
+    ``no_catalog`` means none of the poll's discovery records gave a feed
+    list; the two feed flags look at the catalog the poll uses (its first
+    discovery record).
+    """
+    no_catalog = ~F.col("any_usable_discovery")
     flagged = matched.select(
         *POLL,
         no_catalog.alias("no_catalog"),

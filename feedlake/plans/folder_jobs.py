@@ -127,7 +127,7 @@ def _matched(t: TableFolder) -> DataFrame:
 
 
 def match_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _matched(_tables(spark, folder)).drop("discovery_error")
+    return _matched(_tables(spark, folder)).drop("discovery_error", "any_usable_discovery")
 
 
 def catalog_missing_feeds(spark: SparkSession, folder: str) -> DataFrame:
