@@ -91,13 +91,16 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry
     selected = R.select_systems(registry)
     arrived = freeze(L.dedup_records(batch), "arrived")
     touched = freeze(arrived.select(*POLL).distinct(), "touched")
-    # The days of one micro-batch: a copy of a record always has its day.
-    dates = [r.date for r in touched.select(F.to_date("snapshot_ts").alias("date")).distinct().collect()]
-    seen = _read_records(spark, lake).where(F.col("date").isin(dates))
+    # The days of one micro-batch (a copy of a record always has its day)
+    # prune the record table to the folders those polls can be in.
+    day_rows = touched.select(F.to_date("snapshot_ts").alias("date")).distinct()
+    days = day_rows.limit(A.PRUNING_VALUES_LIMIT + 1).collect()
+    on_days = F.col("date").isin([r.date for r in days]) if len(days) <= A.PRUNING_VALUES_LIMIT else F.lit(True)
+    seen = _read_records(spark, lake).where(on_days)
     fresh = arrived.join(seen.select("landing_seq"), "landing_seq", "left_anti")
     fresh.withColumn("date", F.to_date("snapshot_ts")).write.mode("append").partitionBy("date").parquet(records_path(lake))
 
-    records = _read_records(spark, lake).where(F.col("date").isin(dates)).join(touched, POLL, "left_semi").drop("date")
+    records = _read_records(spark, lake).where(on_days).join(touched, POLL, "left_semi").drop("date")
     touched_days = touched.select("system_key", F.to_date("snapshot_ts").alias("date"))
     # Rows this stream wrote earlier for the touched polls are their own, not
     # stored state; archived tables always count as stored.
