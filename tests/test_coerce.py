@@ -88,6 +88,7 @@ def test_ebikes(spark, case):
     assert got == expected
 
 
+# Deliberately broken JSON texts, made up for the test.
 STRICT_CASES = [
     ('  {"a":1}  ', True), ('{"a":1} x', False), ('{"a":NaN}', False), ('{"a":1,"a":2}', False),
     ('{"x":{"a":1,"a":2}}', False), ('{"a":', False), ("NaN", False), ("[1]", True), ('"s"', True),
