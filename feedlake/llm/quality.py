@@ -132,7 +132,7 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Rule
     # ``most`` ids at most.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = with_statistics(labelled).join(F.broadcast(chosen), "doc_id")
-    rows = freeze(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(measured).coalesce(4), "labelled")
+    rows = freeze(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(measured).repartition(4), "labelled")
     kinds = {row["label"]: row["count"] for row in rows.groupBy("label").count().collect()}
     if len(kinds) < 2:
         return RuleModel({0.0: -20.0, 1.0: 20.0}.get(next(iter(kinds), None), 0.0), {})
