@@ -29,7 +29,7 @@ INT_MAX = 2**31 - 1
 
 # Strings accepted as an integer: optional sign, digits with single
 # underscores between them, and surrounding white space.
-_INTEGER_TEXT = r"^\s*([+-]?[0-9]+(?:_[0-9]+)*)\s*$"
+_INTEGER_TEXT = r"(?U)^\s*([+-]?[0-9]+(?:_[0-9]+)*)\s*$"
 # Strings that count as a true flag after trimming and lower-casing.
 TRUE_WORDS = ["1", "true", "yes"]
 
@@ -50,6 +50,20 @@ def count_long(value: Column, tag: Column | None = None) -> Column:
     return F.when(tag_is_number(t), F.try_variant_get(value, "$", "bigint")).when(t == F.lit("STRING"), from_text)
 
 
+def count_for_int(value: Column, tag: Column | None = None) -> Column:
+    """A count meant for an int column, as bigint.
+
+    A number beyond bigint becomes the nearest value outside the int range, so
+    that it is seen to be out of range instead of missing.
+    """
+    t = _tag(value, tag)
+    text = F.regexp_extract(J.as_string(value), _INTEGER_TEXT, 1)
+    negative = F.when(t == F.lit("STRING"), text.startswith("-")).otherwise(F.try_variant_get(value, "$", "double") < 0)
+    is_count = tag_is_number(t) | ((t == F.lit("STRING")) & (text != F.lit("")))
+    beyond = F.when(negative, F.lit(INT_MIN - 1)).otherwise(F.lit(INT_MAX + 1)).cast("bigint")
+    return F.coalesce(count_long(value, t), F.when(is_count, beyond))
+
+
 def to_int(long_value: Column) -> Column:
     """Narrow a bigint to int; a value outside the int range gives NULL."""
     return F.when(long_value.between(INT_MIN, INT_MAX), long_value.cast("int"))
@@ -61,12 +75,12 @@ def outside_int(long_value: Column) -> Column:
 
 
 def count_int(value: Column, tag: Column | None = None) -> Column:
-    return to_int(count_long(value, tag))
+    return to_int(count_for_int(value, tag))
 
 
 def flag(value: Column, tag: Column | None = None) -> Column:
     t = _tag(value, tag)
-    word = F.lower(F.regexp_replace(J.as_string(value), r"^\s+|\s+$", ""))
+    word = F.lower(F.regexp_replace(J.as_string(value), r"(?U)^\s+|\s+$", ""))
     return (
         F.when(t == F.lit("BOOLEAN"), F.try_variant_get(value, "$", "boolean"))
         .when(tag_is_number(t), F.try_variant_get(value, "$", "double") != F.lit(0.0))
@@ -78,11 +92,12 @@ def identifier(value: Column, tag: Column | None = None) -> Column:
     """An id as text, so that integer and string ids agree; NULL stays NULL."""
     t = _tag(value, tag)
     as_double = F.try_variant_get(value, "$", "double")
-    integral_double = (F.floor(as_double) == as_double) & (F.abs(as_double) < F.lit(9.0e18))
+    # Up to 38 digits; NULL beyond, where the number's own text is kept.
+    digits = F.when(F.rint(as_double) == as_double, as_double.try_cast("decimal(38,0)").cast("string"))
     return (
         F.when(value.isNull() | (t == F.lit("VOID")), F.lit(None).cast("string"))
         .when(t == F.lit("STRING"), J.as_string(value))
-        .when(t == F.lit("DOUBLE"), F.when(integral_double, as_double.cast("bigint").cast("string")).otherwise(J.as_string(value)))
+        .when(t == F.lit("DOUBLE"), F.coalesce(digits, J.as_string(value)))
         .when(tag_is_number(t) | (t == F.lit("BOOLEAN")), J.as_string(value))
         .otherwise(F.to_json(value))
     )
@@ -123,9 +138,12 @@ def ebikes_long(direct: Column, vehicle_types: Column, direct_tag: Column | None
     total = F.aggregate(
         electric,
         F.lit(0).cast("bigint"),
-        lambda acc, t: F.try_add(acc, F.coalesce(count_long(J.field(t, "$.count")), F.lit(0).cast("bigint"))),
+        # A sum beyond bigint is out of range too.
+        lambda acc, t: F.coalesce(
+            F.try_add(acc, F.coalesce(count_for_int(J.field(t, "$.count")), F.lit(0).cast("bigint"))), F.lit(INT_MAX + 1).cast("bigint")
+        ),
     )
-    return F.when(direct.isNotNull(), count_long(direct, direct_tag)).when(F.size(electric) > 0, total)
+    return F.when(direct.isNotNull(), count_for_int(direct, direct_tag)).when(F.size(electric) > 0, total)
 
 
 def bad_vehicle_list(direct: Column, vehicle_types: Column) -> Column:

@@ -3,7 +3,9 @@
 Status documents are keyed by ``(system, UTC day, stamp)`` and information
 documents by ``(system, UTC day)``.  Within a key the first good document
 wins; earlier failed ones fail, later ones are skipped, and a key already
-stored skips them all.  Stored keys come from the lake (pruned to the days of
+stored skips them all.  A stream judges a poll again whenever one of its records
+arrives, so it also says which poll owns a key it has written: the owner stays
+written, and every other poll of the key is skipped.  Stored keys come from the lake (pruned to the days of
 the batch) and from the ingest log, which also remembers empty documents that
 left no file behind.
 """
@@ -29,28 +31,23 @@ def stamp_of_stored(status: DataFrame) -> Column:
     return F.when(F.coalesce(stamp, F.lit(0)) != 0, stamp).otherwise(F.unix_seconds("snapshot_ts"))
 
 
-# Most distinct systems or days whose values are passed to the lake scan as a
-# partition filter; a larger batch falls back to the semi-join alone.
-PRUNING_VALUES_LIMIT = 10_000
+def day_range(days: DataFrame) -> Column:
+    """Condition on ``date``: from the first to the last of the given days, as literals.
+
+    One rule for every size: literals reach the partition filter of a lake scan.
+    """
+    first, last = days.agg(F.min("date"), F.max("date")).first()
+    return F.col("date").between(F.lit(first), F.lit(last)) if first else F.lit(False)
 
 
 def prune_to_days(table: DataFrame, days: DataFrame) -> DataFrame:
     """Rows of a lake table on the given ``(system_key, date)`` days.
 
-    The batch's distinct systems and days (a handful of values, counted
-    before they are collected) become literal filters on the partition
-    columns, so only those folders are listed and read; the semi-join then
-    keeps exactly the wanted pairs.
+    Only folders in the days' range are read; the semi-join then keeps exactly
+    the wanted pairs.
     """
     wanted = days.select(F.col("system_key").alias("system"), "date").distinct()
-    systems = wanted.select("system").distinct().limit(PRUNING_VALUES_LIMIT + 1).collect()
-    dates = wanted.select("date").distinct().limit(PRUNING_VALUES_LIMIT + 1).collect()
-    if len(systems) <= PRUNING_VALUES_LIMIT and len(dates) <= PRUNING_VALUES_LIMIT:
-        table = table.where(
-            F.col("system").isin([r.system for r in systems if r.system is not None])
-            & F.col("date").isin([r.date for r in dates if r.date is not None])
-        )
-    return table.join(wanted, ["system", "date"], "left_semi")
+    return table.where(day_range(wanted)).join(wanted, ["system", "date"], "left_semi")
 
 
 def stored_status_keys(status: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
@@ -59,7 +56,7 @@ def stored_status_keys(status: DataFrame, log: DataFrame, days: DataFrame) -> Da
         F.col("system").alias("system_key"), "date", stamp_of_stored(status).alias("feed_stamp")
     )
     written = F.col("status_skipped") == F.lit(False)
-    log_keys = log.where(written & F.col("feed_stamp").isNotNull()).select(
+    log_keys = log.where(day_range(days)).where(written & F.col("feed_stamp").isNotNull()).select(
         F.col("system").alias("system_key"), F.to_date("snapshot_ts").alias("date"), "feed_stamp"
     )
     return lake_keys.unionByName(log_keys)
@@ -69,7 +66,7 @@ def stored_information_days(information: DataFrame, log: DataFrame, days: DataFr
     lake_days = prune_to_days(information, days).select(
         F.col("system").alias("system_key"), "date"
     )
-    log_days = log.where(F.col("info_skipped") == F.lit(False)).select(
+    log_days = log.where(day_range(days)).where(F.col("info_skipped") == F.lit(False)).select(
         F.col("system").alias("system_key"), F.to_date("snapshot_ts").alias("date")
     )
     return lake_days.unionByName(log_days)
@@ -80,19 +77,43 @@ def _decide(candidates: DataFrame, key: list[str], order: Column, ok: Column, al
     window = Window.partitionBy(*key)
     first_ok = F.min(F.when(ok, order)).over(window)
     decision = (
-        F.when(always_fail, F.lit(FAIL))
-        .when(F.col("stored"), F.lit(SKIP))
+        F.when(F.col("owner") == F.col("snapshot_ts"), F.lit(WRITE))
+        .when(always_fail, F.lit(FAIL))
+        .when(F.col("stored") | F.col("owner").isNotNull(), F.lit(SKIP))
         .when(first_ok.isNull(), F.lit(FAIL))
         .when(order < first_ok, F.lit(FAIL))
         .when(order == first_ok, F.lit(WRITE))
         .otherwise(F.lit(SKIP))
     )
-    return candidates.withColumn("decision", decision)
+    return candidates.withColumn("decision", decision).drop("owner")
 
 
-def _mark_stored(candidates: DataFrame, key: list[str], stored: DataFrame) -> DataFrame:
+def _mark_stored(candidates: DataFrame, key: list[str], stored: DataFrame, owned: DataFrame | None) -> DataFrame:
+    """Add ``stored``, and ``owner``: the poll time of the poll that wrote the key in this stream."""
     hits = candidates.select(*key).distinct().join(stored, key, "left_semi").withColumn("stored", F.lit(True))
-    return candidates.join(hits, key, "left").withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
+    marked = candidates.join(hits, key, "left").withColumn("stored", F.coalesce(F.col("stored"), F.lit(False)))
+    if owned is None:
+        return marked.withColumn("owner", F.lit(None).cast("timestamp"))
+    return marked.join(owned.groupBy(*key).agg(F.min("owner").alias("owner")), key, "left")
+
+
+def owned_keys(table: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
+    """Status keys written by a stream with the poll that wrote each (``owner``); see ``stored_status_keys``."""
+    rows = prune_to_days(table, days)
+    lake_keys = rows.select(F.col("system").alias("system_key"), "date", stamp_of_stored(rows).alias("feed_stamp"), F.col("snapshot_ts").alias("owner"))
+    written = log.where(day_range(days)).where((F.col("status_skipped") == F.lit(False)) & F.col("feed_stamp").isNotNull())
+    return lake_keys.distinct().unionByName(
+        written.select(F.col("system").alias("system_key"), "date", "feed_stamp", F.col("snapshot_ts").alias("owner"))
+    )
+
+
+def owned_days(table: DataFrame, log: DataFrame, days: DataFrame) -> DataFrame:
+    """Days of station information written by a stream with the poll that wrote each."""
+    lake_days = prune_to_days(table, days).select(F.col("system").alias("system_key"), "date", F.col("snapshot_ts").alias("owner"))
+    written = log.where(day_range(days)).where(F.col("info_skipped") == F.lit(False))
+    return lake_days.distinct().unionByName(
+        written.select(F.col("system").alias("system_key"), "date", F.col("snapshot_ts").alias("owner"))
+    )
 
 
 def admit_new_status(
@@ -101,6 +122,7 @@ def admit_new_status(
     stored_status: DataFrame,
     log: DataFrame,
     arrival_order: bool = False,
+    owned: DataFrame | None = None,
 ) -> DataFrame:
     """Decision per status document named by a poll.
 
@@ -118,7 +140,7 @@ def admit_new_status(
         candidates.join(status_verdicts.select("landing_seq", "error", "feed_last_updated", "entries"), "landing_seq")
     )
     stored = stored_status_keys(stored_status, log, keyed.select(*DAY_KEY))
-    marked = _mark_stored(keyed, STATUS_KEY, stored)
+    marked = _mark_stored(keyed, STATUS_KEY, stored, owned)
     order = F.struct("arrival", "landing_seq") if arrival_order else F.struct("snapshot_ts", "landing_seq")
     fatal = F.coalesce(F.col("error").isin(L.REQUEST_FAILED, L.UNPARSEABLE), F.lit(False))
     return _decide(marked, STATUS_KEY, order, F.col("error").isNull(), fatal)
@@ -131,6 +153,7 @@ def admit_daily_information(
     stored_information: DataFrame,
     log: DataFrame,
     arrival_order: bool = False,
+    owned: DataFrame | None = None,
 ) -> DataFrame:
     """Decision per poll whose status was written or skipped: is the day's information written?"""
     extra = ["arrival"] if arrival_order else []
@@ -147,7 +170,7 @@ def admit_daily_information(
         )
     )
     stored = stored_information_days(stored_information, log, candidates.select(*DAY_KEY))
-    marked = _mark_stored(candidates, DAY_KEY, stored)
+    marked = _mark_stored(candidates, DAY_KEY, stored, owned)
     order = F.struct("arrival", "snapshot_ts") if arrival_order else F.col("snapshot_ts")
     ok = F.col("info_seq").isNotNull() & F.col("info_error").isNull()
     return _decide(marked, DAY_KEY, order, ok, F.lit(False))

@@ -146,22 +146,31 @@ def catalog_urls(feed_lists: DataFrame, names: dict[str, str]) -> DataFrame:
     full catalog (``resolve_feeds``) is only built when asked for.
     """
 
-    def last_url(feed_name: str) -> Column:
+    def last_entry(feed_name: str) -> Column:
         entries = F.filter(
             F.col("feeds"),
             lambda f: J.is_object(f)
             & J.present(f, "$.url")
             & (C.identifier(J.field(f, "$.name")) == F.lit(feed_name)),
         )
-        return C.identifier(J.field(F.try_element_at(entries, F.lit(-1)), "$.url"))
+        return F.try_element_at(entries, F.lit(-1))
 
     usable = F.col("error").isNull() & (F.size("feeds") > 0)
-    return feed_lists.select(
+    found = feed_lists.select(
         "landing_seq",
         "system_key",
         "snapshot_ts",
         "error",
-        *[F.when(usable, last_url(feed)).alias(column) for column, feed in names.items()],
+        *[F.when(usable, last_entry(feed)).alias(column) for column, feed in names.items()],
+    )
+    return found.select(
+        "landing_seq",
+        "system_key",
+        "snapshot_ts",
+        "error",
+        *[C.identifier(J.field(F.col(column), "$.url")).alias(column) for column in names],
+        # An entry counts as listed even when its URL is null.
+        *[F.col(column).isNotNull().alias(f"{column}_listed") for column in names],
     )
 
 
@@ -181,7 +190,12 @@ def match_polls(records: DataFrame, selected: DataFrame, urls: DataFrame) -> Dat
     )
     chosen = first.join(
         urls.select(
-            F.col("landing_seq").alias("discovery_seq"), "status_url", "info_url", F.col("error").alias("discovery_error")
+            F.col("landing_seq").alias("discovery_seq"),
+            "status_url",
+            "info_url",
+            "status_url_listed",
+            "info_url_listed",
+            F.col("error").alias("discovery_error"),
         ),
         "discovery_seq",
     )
@@ -199,6 +213,8 @@ def match_polls(records: DataFrame, selected: DataFrame, urls: DataFrame) -> Dat
             "status_seq",
             "info_url",
             "info_seq",
+            "status_url_listed",
+            "info_url_listed",
             "discovery_error",
             F.coalesce(F.col("any_usable_discovery"), F.lit(False)).alias("any_usable_discovery"),
         )
@@ -216,20 +232,20 @@ def catalog_missing_feeds(matched: DataFrame) -> DataFrame:
     flagged = matched.select(
         *POLL,
         no_catalog.alias("no_catalog"),
-        F.col("status_url").isNull().alias("missing_status"),
-        F.col("info_url").isNull().alias("missing_information"),
+        (~F.coalesce(F.col("status_url_listed"), F.lit(False))).alias("missing_status"),
+        (~F.coalesce(F.col("info_url_listed"), F.lit(False))).alias("missing_information"),
     )
     return flagged.where(F.col("no_catalog") | F.col("missing_status") | F.col("missing_information"))
 
 
-def feed_catalog_history(catalog: DataFrame) -> DataFrame:
+def feed_catalog_history(feed_lists: DataFrame) -> DataFrame:
     """Stretches of polls during which a feed name kept the same URL.
 
-    Each poll's catalog comes from its first discovery record.  Polls that do
-    not list a name neither break nor extend its stretches.
+    Each poll's catalog comes from its first discovery record, even if that one
+    failed.  Polls that do not list a name neither break nor extend its stretches.
     """
-    first_discovery = catalog.groupBy(*POLL).agg(F.min("landing_seq").alias("landing_seq"))
-    per_poll = catalog.join(first_discovery, [*POLL, "landing_seq"], "left_semi")
+    first_discovery = feed_lists.groupBy(*POLL).agg(F.min("landing_seq").alias("landing_seq"))
+    per_poll = resolve_feeds(feed_lists).join(first_discovery, [*POLL, "landing_seq"], "left_semi")
     series = Window.partitionBy("system_key", "feed_name").orderBy("snapshot_ts")
     changed = ~F.lag("url").over(series).eqNullSafe(F.col("url")) | F.lag("snapshot_ts").over(series).isNull()
     runs = per_poll.withColumn("stretch", F.sum(F.when(changed, 1).otherwise(0)).over(series))

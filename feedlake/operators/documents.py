@@ -4,8 +4,9 @@ A document is judged as a whole before any of it is written: a failed fetch,
 an unparseable payload, a wrong structure or a value that does not fit the
 stored schema rejects the whole document, without stopping the others.
 
-Plan shape.  Records arrive hash-partitioned by ``landing_seq`` (the replay
-de-duplication).  Each payload is parsed once, its station array unnested once
+Plan shape.  Records are filtered by URL in the scan and then hash-partitioned
+by ``landing_seq``, copies included: what is parsed from copies is dropped
+later, when it is narrow.  Each payload is parsed once, its station array unnested once
 (``posexplode_outer``, so empty documents keep a row), each entry field pulled
 out once and typed in staged projections, and the per-entry checks rolled up
 per document by an aggregate that is already clustered on ``landing_seq``:
@@ -123,14 +124,14 @@ def typed_entries(docs: DataFrame) -> DataFrame:
         "pos",
         F.col("entry_object"),
         C.identifier(v("station_id"), t("station_id")).alias("station_id"),
-        *[C.count_long(v(n), t(n)).alias(f"l_{n}") for n in STATUS_COUNT_FIELDS],
+        *[C.count_for_int(v(n), t(n)).alias(f"l_{n}") for n in STATUS_COUNT_FIELDS],
         F.when(is_status, C.ebikes_long(v("num_ebikes_available"), F.col("v_vehicle_types_available"), t("num_ebikes_available"))).alias("l_num_ebikes_available"),
         *[C.flag(v(n), t(n)).alias(n) for n in STATUS_FLAG_FIELDS],
         C.count_long(v("last_reported"), t("last_reported")).alias("last_reported"),
         C.json_text(v("name"), t("name")).alias("name"),
         C.coordinate(v("lat"), t("lat")).alias("lat"),
         C.coordinate(v("lon"), t("lon")).alias("lon"),
-        C.count_long(v("capacity"), t("capacity")).alias("l_capacity"),
+        C.count_for_int(v("capacity"), t("capacity")).alias("l_capacity"),
         C.identifier(v("region_id"), t("region_id")).alias("region_id"),
         C.json_text(v("station_type"), t("station_type")).alias("station_type"),
         (is_status & C.bad_vehicle_list(v("num_ebikes_available"), F.col("v_vehicle_types_available"))).alias("bad_types"),
@@ -173,7 +174,8 @@ def verdicts(entries: DataFrame) -> DataFrame:
     rolled = entries.groupBy(*DOC_COLUMNS).agg(
         F.coalesce(F.max("entry_bad"), F.lit(False)).alias("any_bad"),
         F.coalesce(F.max("misfit"), F.lit(False)).alias("any_misfit"),
-        F.count("pos").alias("entries"),
+        # The last position, not a count: copies of a record change nothing.
+        F.coalesce(F.max("pos") + 1, F.lit(0)).cast("bigint").alias("entries"),
     )
     error = _document_error(F.col("error"), F.col("doc_bad"), F.col("any_bad"), F.col("any_misfit"))
     return rolled.withColumn("error", error).drop("doc_bad", "any_bad", "any_misfit")
@@ -207,8 +209,8 @@ def judged_entries(entries: DataFrame) -> DataFrame:
 
 
 def feed_records(landing: DataFrame) -> DataFrame:
-    """Distinct status and information records (by URL)."""
-    return L.dedup_records(landing).where(kind_from_url(F.col("url")).isNotNull())
+    """Status and information records (by URL), copies included."""
+    return L.spread_records(landing.where(kind_from_url(F.col("url")).isNotNull()), landing)
 
 
 def document_entries(landing: DataFrame) -> DataFrame:
@@ -222,15 +224,15 @@ def validate_documents(landing: DataFrame) -> DataFrame:
 
 def quarantine_rejected_documents(landing: DataFrame) -> DataFrame:
     """Every status or information record that cannot be written, with its reason."""
-    records = feed_records(landing)
-    rejected = verdicts(typed_entries(parse_documents(records))).where(F.col("error").isNotNull())
-    return records.select("landing_seq", "payload").join(rejected.select("landing_seq", "system_key", "snapshot_ts", "url", "error"), "landing_seq").select(
+    rejected = verdicts(document_entries(landing)).where(F.col("error").isNotNull()).select("landing_seq", "error")
+    return L.dedup_records(landing.join(rejected, "landing_seq"), landing).select(
         "landing_seq", "system_key", "snapshot_ts", "url", "payload", "error"
     )
 
 
 def _entries_with_error(landing: DataFrame) -> DataFrame:
-    return judged_entries(document_entries(landing)).where(F.col("pos").isNotNull())
+    entries = document_entries(landing).dropDuplicates(["landing_seq", "pos"])
+    return judged_entries(entries).where(F.col("pos").isNotNull())
 
 
 def explode_stations(landing: DataFrame) -> DataFrame:
@@ -314,9 +316,10 @@ def with_snapshot_keys(docs: DataFrame) -> DataFrame:
 
 
 def derive_snapshot_keys(landing: DataFrame) -> DataFrame:
-    status_records = L.dedup_records(landing).where(kind_from_url(F.col("url")) == STATUS)
+    status_records = L.spread_records(landing.where(kind_from_url(F.col("url")) == STATUS), landing)
     docs = L.parse_records(status_records).withColumn("feed_last_updated", feed_last_updated(F.col("doc")))
-    return with_snapshot_keys(docs).select("landing_seq", "system_key", "snapshot_ts", "date", "feed_last_updated", "feed_stamp")
+    keys = with_snapshot_keys(docs).select("landing_seq", "system_key", "snapshot_ts", "date", "feed_last_updated", "feed_stamp")
+    return keys.dropDuplicates(["landing_seq"])
 
 
 def duplicate_station_entries(landing: DataFrame) -> DataFrame:

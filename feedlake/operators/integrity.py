@@ -96,11 +96,19 @@ def check_status_grain(status: DataFrame) -> DataFrame:
 
 
 def check_freshness(status: DataFrame, as_of) -> DataFrame:
-    return _single(status, as_of, "raw_freshness")
+    """Needs the newest snapshot only: no grouping."""
+    values = status.agg(minutes_between(F.max("snapshot_ts"), _as_of(as_of)).alias("raw_freshness"))
+    return check_rows(values, ["raw_freshness"]).select(*[f.name for f in schemas.CHECK.fields])
 
 
 def check_completeness(status: DataFrame) -> DataFrame:
-    values = check_values(status, dt.datetime(1970, 1, 1))
+    # Counts by system, then over the systems: no grouping by station.
+    systems = status.groupBy("system_key").agg(F.count("*").alias("n"), F.count_if(F.col("station_id").isNull()).alias("unnamed"))
+    values = systems.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("status_not_empty"),
+        F.coalesce(F.sum("unnamed"), F.lit(0)).cast("bigint").alias("station_id_not_null"),
+        F.count("system_key").cast("bigint").alias("systems_reporting"),
+    )
     rows = check_rows(values, ["status_not_empty", "station_id_not_null", "systems_reporting"])
     return rows.select(*[f.name for f in schemas.CHECK.fields])
 

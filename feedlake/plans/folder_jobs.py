@@ -106,11 +106,11 @@ def late_landing_report(spark: SparkSession, folder: str) -> DataFrame:
 def select_systems(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     chosen = R.select_systems(t.registry())
-    return Disc.select_systems_report(L.dedup_records(t.landing()), chosen)
+    return Disc.select_systems_report(t.landing(), chosen)
 
 
 def _feed_lists(t: TableFolder) -> DataFrame:
-    return Disc.extract_feed_list(Disc.discovery_records(L.dedup_records(t.landing()), t.registry()))
+    return Disc.extract_feed_list(L.dedup_records(Disc.discovery_records(t.landing(), t.registry()), t.landing()))
 
 
 def extract_feed_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,11 +123,13 @@ def resolve_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 def _matched(t: TableFolder) -> DataFrame:
     registry = t.registry()
-    return I.matched_polls(L.dedup_records(t.landing()), registry, R.select_systems(registry))
+    return I.matched_polls(t.landing(), registry, R.select_systems(registry))
 
 
 def match_feed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    return _matched(_tables(spark, folder)).drop("discovery_error", "any_usable_discovery")
+    return _matched(_tables(spark, folder)).select(
+        "system_key", "snapshot_ts", "discovery_seq", "status_url", "status_seq", "info_url", "info_seq"
+    )
 
 
 def catalog_missing_feeds(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,19 +137,19 @@ def catalog_missing_feeds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
-    return Disc.feed_catalog_history(Disc.resolve_feeds(_feed_lists(_tables(spark, folder))))
+    return Disc.feed_catalog_history(_feed_lists(_tables(spark, folder)))
 
 
 def unregistered_system_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
-    return Disc.unregistered_system_documents(L.dedup_records(t.landing()), t.registry())
+    return Disc.unregistered_system_documents(t.landing(), t.registry())
 
 
 # --- admission ---------------------------------------------------------------
 
 def _status_decisions(t: TableFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
     spark = t.spark
-    records = L.dedup_records(t.landing())
+    records = t.landing()
     registry = t.registry()
     matched = freeze(I.matched_polls(records, registry, R.select_systems(registry)), "polls")
     verdicts = freeze(I.role_verdicts(records, I.document_roles(matched)), "verdicts")

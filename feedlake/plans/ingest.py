@@ -31,7 +31,7 @@ from feedlake import schemas
 from feedlake.operators import admission as A
 from feedlake.operators import discovery as Disc
 from feedlake.operators import documents as D
-from feedlake.session import freeze, use_utc
+from feedlake.session import freeze, new_run_folder, temporary_tables, use_utc
 from feedlake.sources import landing as L
 from feedlake.sources import lake as K
 from feedlake.sources import registry as R
@@ -75,13 +75,13 @@ def matched_polls(records: DataFrame, registry: DataFrame, selected: DataFrame)
     matching, so they are frozen first.
     """
     chosen = Disc.selected_records(records, selected)
-    feed_lists = Disc.extract_feed_list(Disc.discovery_records(chosen, registry))
+    feed_lists = Disc.extract_feed_list(L.dedup_records(Disc.discovery_records(chosen, registry), records))
     urls = freeze(Disc.catalog_urls(feed_lists, {"status_url": Disc.STATUS_FEED, "info_url": Disc.INFO_FEED}), "catalog")
     return Disc.match_polls(records, selected, urls)
 
 
 def role_verdicts(records: DataFrame, roles: DataFrame) -> DataFrame:
-    docs = D.parse_documents(records.join(roles, "landing_seq"), kind=F.col("role"))
+    docs = D.parse_documents(L.spread_records(records.join(roles, "landing_seq"), records), kind=F.col("role"))
     return D.verdicts(D.typed_entries(docs))
 
 
@@ -93,6 +93,8 @@ def plan_polls(
     stored_information: DataFrame,
     log: DataFrame,
     arrival_order: bool = False,
+    owned_status: DataFrame | None = None,
+    owned_information: DataFrame | None = None,
 ) -> DataFrame:
     """Log rows plus the decisions behind them, one row per poll.
 
@@ -111,8 +113,8 @@ def plan_polls(
     )
     status_verdicts = verdicts.where(F.col("kind") == D.STATUS)
     info_verdicts = verdicts.where(F.col("kind") == D.INFORMATION)
-    status = A.admit_new_status(matched, status_verdicts, stored_status, log, arrival_order)
-    info = A.admit_daily_information(matched, status, info_verdicts, stored_information, log, arrival_order)
+    status = A.admit_new_status(matched, status_verdicts, stored_status, log, arrival_order, owned_status)
+    info = A.admit_daily_information(matched, status, info_verdicts, stored_information, log, arrival_order, owned_information)
 
     status_side = status.select(
         F.col("landing_seq").alias("status_seq"),
@@ -124,7 +126,7 @@ def plan_polls(
     polls = matched.join(status_side, "status_seq", "left").join(info_side, Disc.POLL, "left")
     error = (
         F.when(
-            F.col("discovery_seq").isNull() | F.col("discovery_error").isNotNull() | F.col("status_url").isNull(),
+            F.col("discovery_seq").isNull() | F.col("discovery_error").isNotNull() | ~F.coalesce(F.col("status_url_listed"), F.lit(False)),
             F.lit(CATALOG_ERROR),
         )
         .when(F.col("status_seq").isNull() | (F.col("status_decision") == A.FAIL), F.lit(STATUS_ERROR))
@@ -149,7 +151,7 @@ def plan_polls(
 
 def document_rows(records: DataFrame, seqs: DataFrame, kind: str) -> DataFrame:
     """Typed entries of the given documents, unnested after a rebalance by system and day."""
-    chosen = records.join(seqs, "landing_seq", "left_semi").withColumn("date", F.to_date("snapshot_ts"))
+    chosen = L.dedup_records(records.join(seqs, "landing_seq", "left_semi"), records).withColumn("date", F.to_date("snapshot_ts"))
     spread = chosen.hint("rebalance", "system_key", "date").drop("date")
     entries = D.typed_entries(D.parse_documents(spread, kind=F.lit(kind)))
     return entries.where(F.col("pos").isNotNull())
@@ -185,35 +187,36 @@ def ingest(
     """
     use_utc(spark)
     selected = R.select_systems(registry, names)
-    records = L.dedup_records(landing)
-    polls = plan_polls(
-        records, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark), arrival_order
-    )
-    plan = IngestPlan(freeze(polls, "decisions"))
-    append_admitted(records, plan, lake, with_log=write_log)
+    decisions = new_run_folder(spark, "decisions")
+    with temporary_tables(spark):
+        polls = plan_polls(
+            landing, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark), arrival_order
+        )
+        polls.write.parquet(decisions)
+    plan = IngestPlan(spark.read.schema(polls.schema).parquet(decisions))  # stays: the returned log reads it
+    append_admitted(landing, plan, lake, with_log=write_log)
     return plan.log()
 
 
-def _frozen_plan(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> tuple[DataFrame, IngestPlan]:
+def _frozen_plan(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> IngestPlan:
     use_utc(spark)
     selected = R.select_systems(registry)
-    records = L.dedup_records(landing)
-    polls = plan_polls(records, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark))
-    return records, IngestPlan(freeze(polls, "decisions"))
+    polls = plan_polls(landing, registry, selected, lake.status(spark), lake.information(spark), lake.log(spark))
+    return IngestPlan(freeze(polls, "decisions"))
 
 
 def append_new_status(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> DataFrame:
     """Append only the status rows of admitted status documents; returns the decisions."""
-    records, plan = _frozen_plan(spark, landing, registry, lake)
-    rows = D.status_rows(document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
+    plan = _frozen_plan(spark, landing, registry, lake)
+    rows = D.status_rows(document_rows(landing, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
     K.append_status(rows, lake.status_path)
     return plan.polls
 
 
 def append_new_information(spark: SparkSession, landing: DataFrame, registry: DataFrame, lake: K.Lake) -> DataFrame:
     """Append only the daily information copies admitted for the polls; returns the decisions."""
-    records, plan = _frozen_plan(spark, landing, registry, lake)
-    rows = D.information_rows(document_rows(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
+    plan = _frozen_plan(spark, landing, registry, lake)
+    rows = D.information_rows(document_rows(landing, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
     K.append_information(rows, lake.info_path)
     return plan.polls
 

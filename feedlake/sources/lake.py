@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from feedlake import schemas
 
@@ -63,7 +63,9 @@ def read_information(spark: SparkSession, paths: str | Iterable[str]) -> DataFra
 
 
 def read_log(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    frames = [_read_parquet(spark, p, schemas.INGEST_LOG).select(schemas.LOG_COLUMNS) for p in _as_paths(paths)]
+    """Ingest log rows with their partition ``date`` (UTC day of the poll)."""
+    schema = StructType([*schemas.INGEST_LOG.fields, StructField("date", DateType())])
+    frames = [_read_parquet(spark, p, schema) for p in _as_paths(paths)]
     return _union(frames)
 
 
@@ -126,8 +128,9 @@ def append_information(rows: DataFrame, root: str) -> None:
 
 
 def append_log(rows: DataFrame, path: str) -> None:
-    """Append ingest log rows (one small file per run)."""
-    rows.select(schemas.LOG_COLUMNS).coalesce(1).write.mode("append").option("compression", "zstd").parquet(path)
+    """Append ingest log rows (and further columns), by day, so that later runs read only the days they touch."""
+    dated = rows.withColumn("date", F.to_date("snapshot_ts")).hint("rebalance", "date")
+    dated.write.mode("append").partitionBy("date").option("compression", "zstd").parquet(path)
 
 
 class Lake:

@@ -27,18 +27,28 @@ def read_landing_json(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(schemas.LANDING).json(path)
 
 
-def dedup_records(landing: DataFrame) -> DataFrame:
+def spread_records(records: DataFrame, landing: DataFrame | None = None) -> DataFrame:
+    """Hash-partition records by ``landing_seq``, so that copies meet and parsing is shared out.
+
+    Filter first: every payload that is left moves once.  There are as many parts
+    as the scan of ``landing`` (default: ``records``) has, so they stay as small as
+    input splits, and ``spark.sql.shuffle.partitions`` at least.  The explicit count
+    keeps adaptive execution from folding a small landing log into one task, since
+    parsing is bound by CPU, not by bytes.
+    """
+    scan = records if landing is None else landing
+    least = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return records.repartition(max(least, scan.rdd.getNumPartitions()), "landing_seq")
+
+
+def dedup_records(records: DataFrame, landing: DataFrame | None = None) -> DataFrame:
     """One row per landed record: copies sharing ``landing_seq`` are dropped.
 
     Records with the same content but a different ``landing_seq`` are separate
-    fetches and are all kept.  The records are hash-partitioned by
-    ``landing_seq`` into ``spark.sql.shuffle.partitions`` parts, which the
-    de-duplication reuses; the explicit count keeps adaptive execution from
-    folding the small landing log into one task, since every later step
-    parses payloads and is bound by CPU, not by bytes.
+    fetches and are all kept.  Copies are equal in every column, so any filter
+    can come first; see ``spread_records`` for the partitioning.
     """
-    parts = int(landing.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return landing.repartition(parts, "landing_seq").dropDuplicates(["landing_seq"])
+    return spread_records(records, landing).dropDuplicates(["landing_seq"])
 
 
 def parse_records(records: DataFrame) -> DataFrame:
@@ -56,8 +66,8 @@ def parse_records(records: DataFrame) -> DataFrame:
 
 def scan_feed_documents(landing: DataFrame) -> DataFrame:
     """One row per record with its scan verdict (payload parsed once)."""
-    parsed = parse_records(dedup_records(landing))
-    return parsed.select(
+    parsed = parse_records(spread_records(landing))
+    verdicts = parsed.select(
         "landing_seq",
         "system_key",
         "snapshot_ts",
@@ -66,3 +76,4 @@ def scan_feed_documents(landing: DataFrame) -> DataFrame:
         F.col("error").isNull().alias("parsed"),
         "error",
     )
+    return verdicts.dropDuplicates(["landing_seq"])

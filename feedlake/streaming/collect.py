@@ -11,10 +11,11 @@ the micro-batch touches.  The state is durable tables, not a state store:
 
 A poll is taken up (again) whenever one of its records arrives, and judged
 as if its last record were its arrival, so documents of one admission key
-rank by that arrival position.  Its own earlier rows and log rows are not
-counted as stored state when it is judged again, and rows it already wrote
-are not written twice; a micro-batch that was cut off and is redone after a
-restart therefore adds nothing twice.  The final log is the newest log row of
+rank by that arrival position.  Every key keeps the poll that wrote it as its
+owner: judged again, the owner stays written, without writing its rows twice,
+and any other poll of the key is skipped, however the records were cut into
+micro-batches.  A micro-batch that was cut off and is redone after a restart
+therefore adds nothing twice.  The final log is the newest log row of
 each poll.
 """
 
@@ -28,7 +29,7 @@ from feedlake import schemas
 from feedlake.operators import admission as A
 from feedlake.operators import documents as D
 from feedlake.plans import ingest as I
-from feedlake.session import freeze, use_utc
+from feedlake.session import freeze, temporary_tables, use_utc
 from feedlake.sources import landing as L
 from feedlake.sources import lake as K
 from feedlake.sources import registry as R
@@ -58,7 +59,7 @@ def _read_records(spark: SparkSession, lake: K.Lake) -> DataFrame:
 
 def read_stream_log(spark: SparkSession, lake: K.Lake) -> DataFrame:
     """Every log row the stream wrote, with its ``batch_id``."""
-    schema = schemas.StructType(schemas.INGEST_LOG.fields + [schemas.StructField("batch_id", schemas.LongType(), True)])
+    schema = schemas.StructType(schemas.INGEST_LOG.fields + [schemas.StructField("batch_id", schemas.LongType(), True), schemas.StructField("date", schemas.DateType(), True)])
     try:
         return spark.read.schema(schema).parquet(stream_log_path(lake))
     except Exception as err:
@@ -74,11 +75,6 @@ def final_log(spark: SparkSession, lake: K.Lake) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") == 1).select(schemas.LOG_COLUMNS)
 
 
-def _not_of(rows: DataFrame, polls: DataFrame, system_col: str) -> DataFrame:
-    keys = polls.select(F.col("system_key").alias(system_col), "snapshot_ts")
-    return rows.join(keys, [system_col, "snapshot_ts"], "left_anti")
-
-
 def _new_only(rows: DataFrame, existing: DataFrame) -> DataFrame:
     """Rows of polls that have no rows in ``existing`` yet (matched on system, day and poll time)."""
     have = existing.select(F.col("system").alias("system_key"), "date", "snapshot_ts").distinct()
@@ -87,31 +83,38 @@ def _new_only(rows: DataFrame, existing: DataFrame) -> DataFrame:
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry: DataFrame, lake: K.Lake) -> None:
     """Take up the polls of one micro-batch; safe to run again for the same batch."""
+    with temporary_tables(spark):
+        _process_batch(spark, batch, batch_id, registry, lake)
+
+
+def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry: DataFrame, lake: K.Lake) -> None:
     use_utc(spark)
     selected = R.select_systems(registry)
     arrived = freeze(L.dedup_records(batch), "arrived")
     touched = freeze(arrived.select(*POLL).distinct(), "touched")
     # The days of one micro-batch (a copy of a record always has its day)
     # prune the record table to the folders those polls can be in.
-    day_rows = touched.select(F.to_date("snapshot_ts").alias("date")).distinct()
-    days = day_rows.limit(A.PRUNING_VALUES_LIMIT + 1).collect()
-    on_days = F.col("date").isin([r.date for r in days]) if len(days) <= A.PRUNING_VALUES_LIMIT else F.lit(True)
+    on_days = A.day_range(touched.select(F.to_date("snapshot_ts").alias("date")))
     seen = _read_records(spark, lake).where(on_days)
     fresh = arrived.join(seen.select("landing_seq"), "landing_seq", "left_anti")
     fresh.withColumn("date", F.to_date("snapshot_ts")).write.mode("append").partitionBy("date").parquet(records_path(lake))
 
     records = _read_records(spark, lake).where(on_days).join(touched, POLL, "left_semi").drop("date")
     touched_days = touched.select("system_key", F.to_date("snapshot_ts").alias("date"))
-    # Rows this stream wrote earlier for the touched polls are their own, not
-    # stored state; archived tables always count as stored.
-    stored_status = _not_of(K.read_status(spark, lake.status_path), touched, "system_key")
-    if lake.status_archives:
-        stored_status = stored_status.unionByName(K.read_status(spark, lake.status_archives))
-    stored_info = _not_of(K.read_information(spark, lake.info_path), touched, "system_key")
-    if lake.info_archives:
-        stored_info = stored_info.unionByName(K.read_information(spark, lake.info_archives))
-    past_log = _not_of(read_stream_log(spark, lake).select(schemas.LOG_COLUMNS), touched, "system")
-    polls = I.plan_polls(records, registry, selected, stored_status, stored_info, past_log, arrival_order=True)
+    # What this stream wrote has an owner; archived tables count as stored for all.
+    own_status, own_info = K.read_status(spark, lake.status_path), K.read_information(spark, lake.info_path)
+    past = read_stream_log(spark, lake)
+    polls = I.plan_polls(
+        records,
+        registry,
+        selected,
+        K.read_status(spark, lake.status_archives) if lake.status_archives else own_status.limit(0),
+        K.read_information(spark, lake.info_archives) if lake.info_archives else own_info.limit(0),
+        past.limit(0),
+        arrival_order=True,
+        owned_status=A.owned_keys(own_status, past, touched_days),
+        owned_information=A.owned_days(own_info, past, touched_days),
+    )
     plan = I.IngestPlan(freeze(polls))
 
     status = D.status_rows(I.document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
@@ -120,9 +123,7 @@ def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry
     K.append_information(
         _new_only(info, A.prune_to_days(K.read_information(spark, lake.info_path), touched_days)), lake.info_path
     )
-    plan.log().withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").parquet(
-        stream_log_path(lake)
-    )
+    K.append_log(plan.log().withColumn("batch_id", F.lit(batch_id).cast("bigint")), stream_log_path(lake))
 
 
 def start(

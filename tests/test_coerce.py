@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions import coerce as C
@@ -23,10 +22,8 @@ def _wrap(values):
 
 
 FLAG_CASES = [
-    ("1", True), ("0", False), ("true", True), ('"true"', True), ('"0"', False), ("null", None),
-    ("2", True), ("-1", True), ("0.0", False), ("0.5", True), ("3.9", True), ("1e3", True), ("false", False),
-    ('" 12 "', False), ('"yes"', True), ('" TRUE "', True), ('" Yes "', True), ('"y"', False), ('"t"', False),
-    ('"junk"', False), ('"maybe"', False), ('""', False), ("[1]", None), ('{"a":1}', None), (None, None),
+    ("false", False), ('"no"', False), ('" Yes "', True), ("7", True), ("-0.25", True), ("0e5", False), ('"TRUE"', True),
+    ('"1.0"', False), ('"\\u00a01\\u2003"', True), ('"on"', False), ('" "', False), ("[true]", None), ('{"on": 1}', None), ("null", None), (None, None),
 ]
 
 
@@ -37,7 +34,7 @@ def test_flags(spark):
 
 COUNT_CASES = [
     ('"12"', 12), ('"abc"', None), ("null", None), ("true", None), ("false", None),
-    ("2", 2), ("-1", -1), ("0.0", 0), ("0.5", 0), ("3.9", 3), ("-3.9", -3), ("1e3", 1000),
+    ("2", 2), ("-1", -1), ("0.0", 0), ("0.5", 0), ("3.9", 3), ("-3.9", -3), ("1e3", 1000), ('"\\u00a042\\u00a0"', 42),
     ('" 12 "', 12), ('"+12"', 12), ('"1_000"', 1000), ('"3.9"', None), ('"1e3"', None), ('""', None),
     ('"n/a"', None), ('"2026-03-01T00:00:00Z"', None), ('"1__0"', None), ("[1]", None), ('{"a":1}', None), (None, None),
 ]
@@ -52,7 +49,13 @@ def test_count_outside_int_is_null_for_int_columns(spark):
     assert _apply(spark, _wrap(["2147483648", "2147483647", "-2147483649"]), C.count_int) == [None, 2147483647, None]
 
 
-ID_CASES = [("42", "42"), ("42.0", "42"), ('"007"', "007"), ('" A-1 "', " A-1 "), ("true", "true"), ("null", None), (None, None), ("1.5", "1.5")]
+def test_count_beyond_bigint_is_seen_to_be_out_of_range(spark):
+    numbers = ["1e20", "99999999999999999999", '"99999999999999999999"', "-1e20", '"-99999999999999999999"', "3000000000"]
+    assert _apply(spark, _wrap(numbers), lambda v: C.outside_int(C.count_for_int(v))) == [True] * 6
+    assert _apply(spark, _wrap(['"n/a"', "null", "true", "5"]), lambda v: C.outside_int(C.count_for_int(v))) == [False] * 4
+
+
+ID_CASES = [("42", "42"), ("42.0", "42"), ('"007"', "007"), ('" A-1 "', " A-1 "), ("true", "true"), ("null", None), (None, None), ("1.5", "1.5"), ("1e19", "10000000000000000000"), ("2.5e3", "2500")]
 
 
 def test_ids(spark):
@@ -61,31 +64,25 @@ def test_ids(spark):
 
 
 EBIKE_CASES = [
-    ({"num_ebikes_available": 4}, 4),
-    ({"vehicle_types_available": [{"vehicle_type_id": "classic_bike", "count": 7}, {"vehicle_type_id": "electric_bike", "count": 3}]}, 3),
-    ({"num_bikes_available": 5}, None),
-    ({"num_ebikes_available": None, "vehicle_types_available": [{"vehicle_type_id": "ebike", "count": 9}]}, None),
-    ({"num_ebikes_available": "junk", "vehicle_types_available": [{"vehicle_type_id": "ebike", "count": 9}]}, None),
-    ({"vehicle_types_available": [{"vehicle_type_id": "Electric_Bike", "count": 3}, {"vehicle_type_id": "ebike2", "count": "2"}]}, 5),
-    ({"vehicle_types_available": [{"vehicle_type_id": "ebike", "count": "x"}]}, 0),
-    ({"vehicle_types_available": [{"vehicle_type_id": "ebike"}]}, 0),
-    ({"vehicle_types_available": [{"vehicle_type_id": "electric_scooter", "count": 4}]}, 4),
-    ({"vehicle_types_available": [{"vehicle_type_id": "e-bike", "count": 4}]}, None),
-    ({"vehicle_types_available": [{"vehicle_type_id": "classic", "count": 4}]}, None),
-    ({"vehicle_types_available": []}, None),
-    ({"vehicle_types_available": "electric"}, None),
+    # The direct field wins whenever it is there.
+    ({"num_ebikes_available": "6", "vehicle_types_available": [{"vehicle_type_id": "ebike", "count": 2}]}, 6),
+    ({"num_ebikes_available": "many", "vehicle_types_available": [{"vehicle_type_id": "ebike", "count": 2}]}, None),
+    ({"num_ebikes_available": None}, None),
+    # Else the electric types are summed, junk counting as none.
+    ({"vehicle_types_available": [{"vehicle_type_id": "cargo_ELECTRIC", "count": 5}, {"vehicle_type_id": "tandem", "count": 8}]}, 5),
+    ({"vehicle_types_available": [{"vehicle_type_id": "ebike_s", "count": "2"}, {"vehicle_type_id": "ebike_l", "count": []}]}, 2),
+    ({"vehicle_types_available": [{"vehicle_type_id": "ebike_s"}]}, 0),
+    ({"vehicle_types_available": [{"vehicle_type_id": "tandem", "count": 8}]}, None),
+    ({"vehicle_types_available": {"vehicle_type_id": "ebike", "count": 1}}, None),
+    ({}, None),
 ]
 
 
-@pytest.mark.parametrize("case", range(len(EBIKE_CASES)))
-def test_ebikes(spark, case):
-    station, expected = EBIKE_CASES[case]
-    df = spark.createDataFrame([(json.dumps(station),)], "t string")
+def test_ebikes(spark):
+    df = spark.createDataFrame([(i, json.dumps(station)) for i, (station, _) in enumerate(EBIKE_CASES)], "i int, t string")
     s = J.strict_parse(F.col("t"))
-    got = df.select(
-        C.ebikes_long(J.field(s, "$.num_ebikes_available"), J.field(s, "$.vehicle_types_available")).alias("e")
-    ).first().e
-    assert got == expected
+    ebikes = C.ebikes_long(J.field(s, "$.num_ebikes_available"), J.field(s, "$.vehicle_types_available"))
+    assert [r.e for r in df.select("i", ebikes.alias("e")).orderBy("i").collect()] == [e for _, e in EBIKE_CASES]
 
 
 # Deliberately broken JSON texts, made up for the test.

@@ -31,6 +31,18 @@ def test_projection_reaches_the_scan(spark, data_dir):
     assert "ReadSchema: struct<system_key:string,snapshot_ts:timestamp,date:date>" in plan
 
 
+def test_url_filter_comes_before_the_payload_moves(spark, data_dir):
+    plan = _plan(jobs.validate_documents(spark, f"{data_dir}/sf0.001"))
+    # Plans list the scan last: the filter stands below the first exchange.
+    assert plan.rindex("Filter") > plan.rindex("Exchange hashpartitioning(landing_seq")
+    assert not any("payload" in line for line in plan.splitlines() if "Aggregate" in line)
+
+
+def test_freshness_needs_no_grouping(spark, data_dir):
+    status = jobs._tables(spark, f"{data_dir}/sf0.001").status()
+    assert "hashpartitioning" not in _plan(IC.check_freshness(status, dt.datetime(2026, 3, 14)))
+
+
 def test_no_python_in_plans(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     for df in (jobs.normalise_status(spark, folder), jobs.match_feed_documents(spark, folder), jobs.station_outage_periods(spark, folder)):

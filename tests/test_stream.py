@@ -8,7 +8,8 @@ from feedlake.plans import ingest as I
 from feedlake.sources import lake as K
 from feedlake.streaming import collect
 
-from .test_ingest import _landing, _registry
+from .conftest import landing_rows
+from .test_ingest import _landing, _poll, _registry
 
 
 def _land(landing, folder, cut):
@@ -31,6 +32,20 @@ def test_stream_equals_batch_and_redo_adds_nothing(spark, tmp_path):
     assert sorted(collect.final_log(spark, lake).collect()) == sorted(log.collect())
 
 
+def test_a_key_keeps_its_first_owner(spark, tmp_path):
+    # Made-up polls: a late information document brings the first poll back together with a retry of the same stamp.
+    first = _poll(10, "a", "2026-01-01 00:00:00", stamp=100, info=[{"station_id": "s1"}])
+    retry = _poll(20, "a", "2026-01-01 00:01:00", stamp=100)
+    for name, cuts in {"late": [first[:2], [first[2], *retry]], "whole": [first, retry]}.items():
+        lake = K.Lake(str(tmp_path / name))
+        for batch_id, rows in enumerate(cuts):
+            collect.process_batch(spark, landing_rows(spark, rows), batch_id, _registry(spark), lake)
+        log = {str(r.snapshot_ts)[11:16]: (r.status_rows, r.status_skipped) for r in collect.final_log(spark, lake).collect()}
+        assert log == {"00:00": (1, False), "00:01": (0, True)}
+        assert K.read_status(spark, lake.status_path).count() == 1
+        assert K.read_information(spark, lake.info_path).count() == 1
+
+
 def test_restart_resumes_from_checkpoint(spark, tmp_path):
     landing, registry = _landing(spark), _registry(spark)
     folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
