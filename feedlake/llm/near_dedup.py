@@ -193,7 +193,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     placed = banded.join(buckets, "key").withColumn("block", block).select("key", "doc_id", "block", F.explode(sides).alias("part"))
     placed = freeze(placed.select("key", "part.i", "part.j", "block", "doc_id"), "buckets")
     compared = (
-        placed.join(texts, "doc_id")
+        placed.join(texts.hint("merge"), "doc_id")  # one way at every size
         .select("key", "i", "j", "block", "doc_id", "text")
         .repartition("key", "i", "j")
         .sortWithinPartitions("key", "i", "j", "block", "doc_id")
