@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import random
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -257,11 +258,19 @@ def fitted_weights(rounds: int = 60) -> np.ndarray:
 def personal_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Span]]:
     """Spans of the patterns, and those that the random field adds."""
     base, added = pattern_spans(text), []
-    taken = sorted((start, end) for _, start, end in base)
+    begins: list[int] = []  # what the patterns cover, as stretches apart from each other
+    ends: list[int] = []
+    for _, start, end in sorted(base, key=lambda s: s[1]):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            begins.append(start)
+            ends.append(end)
     for start, end in stretches(text):
         borders, spans, features = candidates(text, start, end)
         for i, j, kind in best_cut(len(borders) - 1, spans, features @ weights):
-            if not any(a < borders[j] and borders[i] < b for a, b in taken if b > start and a < end):
+            last = bisect_left(begins, borders[j]) - 1
+            if last < 0 or ends[last] <= borders[i]:
                 added.append((KINDS[kind], borders[i], borders[j]))
     return base, sorted(added, key=lambda s: (KINDS.index(s[0]), s[1]))
 
