@@ -177,17 +177,20 @@ FROM ended WHERE down_run
 def latest_station_status(status: DataFrame) -> DataFrame:
     """Each station's newest row (ties: greatest bikes, docks, renting; NULL lowest)."""
     pick = F.struct("snapshot_ts", "num_bikes_available", "num_docks_available", "is_renting", "feed_last_updated", "num_ebikes_available")
-    polls = by_station(status).groupBy(*STATION, "snapshot_ts").agg(F.max(pick).alias("best"), F.count(F.lit(1)).alias("rows_at_latest"))
-    latest = polls.groupBy(*STATION).agg(F.max_by(F.struct("best", "rows_at_latest"), "snapshot_ts").alias("top"))
-    return latest.select(
+    stored = status.where(F.col("station_id").isNotNull())
+    # Each task hands on one row per station; rows of the newest poll are counted in a second, narrow pass.
+    latest = stored.groupBy(*STATION).agg(F.max(pick).alias("top")).select(*STATION, "top.*")
+    ties = stored.select(*STATION, "snapshot_ts").join(latest.select(*STATION, "snapshot_ts"), [*STATION, "snapshot_ts"], "left_semi")
+    counted = latest.join(ties.groupBy(*STATION).agg(F.count("*").alias("rows_at_latest")), STATION)
+    return counted.select(
         *STATION,
-        F.col("top.best.snapshot_ts").alias("snapshot_ts"),
-        F.col("top.best.feed_last_updated").alias("feed_last_updated"),
-        F.col("top.best.num_bikes_available").alias("num_bikes_available"),
-        F.col("top.best.num_ebikes_available").alias("num_ebikes_available"),
-        F.col("top.best.num_docks_available").alias("num_docks_available"),
-        F.col("top.best.is_renting").alias("is_renting"),
-        F.col("top.rows_at_latest").alias("rows_at_latest"),
+        "snapshot_ts",
+        "feed_last_updated",
+        "num_bikes_available",
+        "num_ebikes_available",
+        "num_docks_available",
+        "is_renting",
+        "rows_at_latest",
     )
 
 
@@ -206,19 +209,21 @@ FROM ranked WHERE rn = 1
 INFO_ATTRIBUTES = ["name", "lat", "lon", "capacity", "region_id", "station_type"]
 
 
+def _copy() -> Column:
+    """An information row's attributes in the order that copies are compared by, NULL first."""
+    return F.struct("name", "capacity", "lat", "lon", "region_id", "station_type")
+
+
 def _smallest_copy() -> Column:
-    """Order of information rows: (name, capacity) ascending with NULL first, then the rest."""
-    return F.min(F.struct("name", "capacity", "lat", "lon", "region_id", "station_type"))
+    return F.min(_copy())
 
 
 def station_information_current(information: DataFrame) -> DataFrame:
-    newest = by_station(information).groupBy(*STATION, "snapshot_ts").agg(_smallest_copy().alias("copy"))
-    current = newest.groupBy(*STATION).agg(F.max_by(F.struct("snapshot_ts", "copy"), "snapshot_ts").alias("top"))
-    return current.select(
-        *STATION,
-        F.col("top.snapshot_ts").alias("snapshot_ts"),
-        *[F.col(f"top.copy.{c}").alias(c) for c in INFO_ATTRIBUTES],
-    ).select(*STATION, "snapshot_ts", "name", "lat", "lon", "capacity", "region_id", "station_type")
+    """Each station's newest information row (ties: as in ``_smallest_copy``)."""
+    # Newest first and then the smallest copy, as one minimum that tasks can combine early.
+    newest = F.struct((-F.unix_micros("snapshot_ts")).alias("age"), "snapshot_ts", _copy().alias("copy"))
+    current = information.where(F.col("station_id").isNotNull()).groupBy(*STATION).agg(F.min(newest).alias("top"))
+    return current.select(*STATION, "top.snapshot_ts", *[f"top.copy.{c}" for c in INFO_ATTRIBUTES])
 
 
 STATION_INFORMATION_CURRENT_SQL = """

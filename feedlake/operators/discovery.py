@@ -244,17 +244,70 @@ def feed_catalog_history(feed_lists: DataFrame) -> DataFrame:
     Each poll's catalog comes from its first discovery record, even if that one
     failed.  Polls that do not list a name neither break nor extend its stretches.
     """
+    return feed_stretches(_poll_catalogs(feed_lists), "url")
+
+
+def _poll_catalogs(feed_lists: DataFrame) -> DataFrame:
+    """Feed names and URLs of each poll's first discovery record."""
     first_discovery = feed_lists.groupBy(*POLL).agg(F.min("landing_seq").alias("landing_seq"))
-    per_poll = resolve_feeds(feed_lists).join(first_discovery, [*POLL, "landing_seq"], "left_semi")
-    series = Window.partitionBy("system_key", "feed_name").orderBy("snapshot_ts")
-    changed = ~F.lag("url").over(series).eqNullSafe(F.col("url")) | F.lag("snapshot_ts").over(series).isNull()
-    runs = per_poll.withColumn("stretch", F.sum(F.when(changed, 1).otherwise(0)).over(series))
-    return runs.groupBy("system_key", "feed_name", "stretch").agg(
-        F.first("url", ignorenulls=False).alias("url"),
-        F.min("snapshot_ts").alias("first_seen"),
-        F.max("snapshot_ts").alias("last_seen"),
-        F.count(F.lit(1)).alias("polls"),
-    ).drop("stretch")
+    return resolve_feeds(feed_lists).join(first_discovery, [*POLL, "landing_seq"], "left_semi")
+
+
+def feed_stretches(catalogs: DataFrame, value: str) -> DataFrame:
+    """Runs of polls in which a feed kept the same ``value``.
+
+    Runs are found within each day and then joined across days, so no window holds more
+    than one feed's polls of a day, or its runs.
+    """
+    feed = ["system_key", "feed_name"]
+    polls = catalogs.select(
+        *feed,
+        F.to_date("snapshot_ts").alias("day"),
+        value,
+        F.col("snapshot_ts").alias("first_seen"),
+        F.col("snapshot_ts").alias("last_seen"),
+        F.lit(1).cast("bigint").alias("polls"),
+    )
+    return _merge_stretches(_merge_stretches(polls, [*feed, "day"], value), feed, value)
+
+
+def _merge_stretches(stretches: DataFrame, keys: list[str], value: str) -> DataFrame:
+    series = Window.partitionBy(*keys).orderBy("first_seen")
+    changed = ~F.lag(value).over(series).eqNullSafe(F.col(value)) | F.lag("first_seen").over(series).isNull()
+    numbered = stretches.withColumn("stretch", F.sum(F.when(changed, 1).otherwise(0)).over(series))
+    merged = numbered.groupBy(*keys, value, "stretch").agg(
+        F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("polls").alias("polls")
+    )
+    return merged.drop("stretch")
+
+
+def url_version(url: Column) -> Column:
+    """First path segment that is a version number (``v2``, ``2.3``), else NULL."""
+    path = F.regexp_extract(url, r"^(?:[^:/?#]+:)?(?://[^/?#]*)?([^?#]*)", 1)
+    versions = F.filter(F.split(path, "/"), lambda part: part.rlike(r"\A[vV]?[0-9]+(\.[0-9]+)*\z"))
+    return F.try_element_at(versions, F.lit(1))
+
+
+def feed_catalog_changes_by_version(feed_lists: DataFrame) -> DataFrame:
+    """Polls at which feeds of a system moved to another version path.
+
+    Polls that list a feed without a version are passed over.  ``previous_ts`` is the
+    latest poll at which one of the moving feeds still had the old version.
+    """
+    versions = _poll_catalogs(feed_lists).withColumn("version", url_version(F.col("url"))).where(F.col("version").isNotNull())
+    series = Window.partitionBy("system_key", "feed_name").orderBy("first_seen")
+    moves = feed_stretches(versions, "version").select(
+        "system_key",
+        F.col("first_seen").alias("snapshot_ts"),
+        F.lag("version").over(series).alias("old_version"),
+        F.col("version").alias("new_version"),
+        F.lag("last_seen").over(series).alias("previous"),
+    )
+    return (
+        moves.where(F.col("old_version").isNotNull())
+        .groupBy("system_key", "snapshot_ts", "old_version", "new_version")
+        .agg(F.count("*").alias("feeds"), F.max("previous").alias("previous_ts"))
+    )
 
 
 def unregistered_system_documents(records: DataFrame, systems: DataFrame) -> DataFrame:

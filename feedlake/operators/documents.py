@@ -303,16 +303,17 @@ def count_ebikes(landing: DataFrame) -> DataFrame:
     return _misfit_tolerant_status(landing).select("landing_seq", "pos", "num_ebikes_available")
 
 
+def feed_stamp() -> Column:
+    """``feed_last_updated``, or the poll's unix second when that is NULL or 0."""
+    return F.coalesce(F.nullif("feed_last_updated", F.lit(0)), F.unix_seconds("snapshot_ts"))
+
+
 def with_snapshot_keys(docs: DataFrame) -> DataFrame:
     """Add the partition day and the idempotency stamp of status documents.
 
-    The stamp falls back to the poll's unix second when ``feed_last_updated``
-    is NULL or 0; the stored ``feed_last_updated`` keeps the feed's own value.
+    The stored ``feed_last_updated`` keeps the feed's own value.
     """
-    stamp = F.col("feed_last_updated")
-    return docs.withColumn("date", F.to_date("snapshot_ts")).withColumn(
-        "feed_stamp", F.when(F.coalesce(stamp, F.lit(0)) != 0, stamp).otherwise(F.unix_seconds("snapshot_ts"))
-    )
+    return docs.withColumn("date", F.to_date("snapshot_ts")).withColumn("feed_stamp", feed_stamp())
 
 
 def derive_snapshot_keys(landing: DataFrame) -> DataFrame:

@@ -20,6 +20,8 @@ from feedlake.operators import discovery as Disc
 from feedlake.operators import documents as D
 from feedlake.operators import integrity as IC
 from feedlake.operators import monitoring as M
+from feedlake.operators import series as S
+from feedlake.plans import clean_job
 from feedlake.plans import ingest as I
 from feedlake.session import freeze, new_run_folder
 from feedlake.sources import landing as L
@@ -140,6 +142,10 @@ def feed_catalog_history(spark: SparkSession, folder: str) -> DataFrame:
     return Disc.feed_catalog_history(_feed_lists(_tables(spark, folder)))
 
 
+def feed_catalog_changes_by_version(spark: SparkSession, folder: str) -> DataFrame:
+    return Disc.feed_catalog_changes_by_version(_feed_lists(_tables(spark, folder)))
+
+
 def unregistered_system_documents(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return Disc.unregistered_system_documents(t.landing(), t.registry())
@@ -336,3 +342,25 @@ def station_information_history(spark: SparkSession, folder: str) -> DataFrame:
 def status_with_station_info(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return AN.status_with_station_info(t.status_lake(), t.information())
+
+
+# --- clean status and series -----------------------------------------------------
+
+def station_status_dedup_view(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish ``clean_station_status``, the status table without retried polls, and return it."""
+    S.deduplicated_status(_tables(spark, folder).status()).createOrReplaceTempView("clean_station_status")
+    return spark.table("clean_station_status")
+
+
+def clean_status_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean status table and the quarantine; the account of all raw rows."""
+    return clean_job.clean_status(_tables(spark, folder).status(), new_run_folder(spark, "clean"))
+
+
+def station_half_hour_series(spark: SparkSession, folder: str) -> DataFrame:
+    return S.station_half_hour_series(_tables(spark, folder).status())
+
+
+def station_week_profile(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return S.station_week_profile(t.status_lake(), t.registry())

@@ -96,7 +96,8 @@ def with_partitions(rows: DataFrame) -> DataFrame:
     return rows.withColumn("system", F.col("system_key")).withColumn("date", F.to_date("snapshot_ts"))
 
 
-def _append_partitioned(rows: DataFrame, path: str) -> None:
+def append_partitioned(rows: DataFrame, path: str) -> None:
+    """Append rows to ``system=``/``date=`` folders, with timestamps in microseconds."""
     spark = rows.sparkSession
     before = spark.conf.get("spark.sql.parquet.outputTimestampType", None)
     spark.conf.set("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
@@ -118,13 +119,13 @@ def append_status(rows: DataFrame, root: str) -> None:
     """Append status rows (13 data columns, partition columns optional) to the lake."""
     if "system" not in rows.columns:
         rows = with_partitions(rows)
-    _append_partitioned(rows.select(schemas.STATUS_COLUMNS), root)
+    append_partitioned(rows.select(schemas.STATUS_COLUMNS), root)
 
 
 def append_information(rows: DataFrame, root: str) -> None:
     if "system" not in rows.columns:
         rows = with_partitions(rows)
-    _append_partitioned(rows.select(schemas.INFO_COLUMNS), root)
+    append_partitioned(rows.select(schemas.INFO_COLUMNS), root)
 
 
 def append_log(rows: DataFrame, path: str) -> None:

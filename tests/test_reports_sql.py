@@ -10,6 +10,7 @@ import pytest
 
 from feedlake.operators import analytics as AN
 from feedlake.operators import monitoring as M
+from feedlake.operators import series as S
 from feedlake.plans import folder_jobs as jobs
 
 REPORTS = {
@@ -36,6 +37,9 @@ REPORTS = {
     "station_information_current": (jobs.station_information_current, AN.STATION_INFORMATION_CURRENT_SQL),
     "station_information_history": (jobs.station_information_history, AN.STATION_INFORMATION_HISTORY_SQL),
     "status_with_station_info": (jobs.status_with_station_info, AN.STATUS_WITH_STATION_INFO_SQL),
+    "station_status_dedup_view": (jobs.station_status_dedup_view, S.STATION_STATUS_DEDUP_VIEW_SQL),
+    "station_half_hour_series": (jobs.station_half_hour_series, S.STATION_HALF_HOUR_SERIES_SQL),
+    "station_week_profile": (jobs.station_week_profile, S.STATION_WEEK_PROFILE_SQL),
 }
 TABLES = ["bike_systems", "feed_landing", "status_lake", "status_lake_legacy", "info_lake"]
 
