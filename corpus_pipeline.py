@@ -16,8 +16,7 @@ from feedlake.session import freeze
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that the labelled ones teach; texts without letters go."""
     model = language.learn(docs, corpus_jobs.language_vocabulary())
-    named = language.identify(docs, model)
-    return named.where(named["lang_pred"] != language.UNDETERMINED).select(docs.columns)
+    return language.keep_known(docs, model)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -218,3 +218,18 @@ def identify(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     schema = StructType([*docs.schema, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
     return docs.mapInArrow(predict, schema)
+
+
+def keep_known(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Rows of ``docs`` that are not ``und``, with their columns as they are; all rows if nothing could be learned."""
+    if not model.languages:
+        return docs
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    at = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            known = [name != UNDETERMINED for name, _ in shared.value.predict(batch.column(at).to_pylist())]
+            yield batch.filter(pa.array(known, pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

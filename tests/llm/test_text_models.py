@@ -117,6 +117,14 @@ def test_language(spark, pieces):
     assert {r.lang_pred for r in unlabelled} == {"und"}
 
 
+def test_known_languages_keep_their_columns(spark, pieces):
+    rows = [(1, "ren tol mik", "xa", "mine"), (2, None, "xa", None), (3, "12 - 7", None, "x"), (4, "", None, "x"), (1, "ren tol mik", "xa", "mine")]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
+    kept = language.keep_known(table, language.learn(table, pieces))
+    assert [tuple(r) for r in kept.collect()] == [rows[0], rows[4]]
+    assert language.keep_known(table, language.learn(table.limit(0), pieces)).count() == len(rows)
+
+
 def test_forward_pass_sums_all_segmentations():
     model = language.fit({"x": Counter({"abab": 3, "aba": 1})}, frozenset(["▁", "a", "b", "ab", "▁a", "ba"]))
     chance = dict(zip(sorted(["▁", "a", "b", "ab", "▁a", "ba"]), model.table[2:, 0]))
