@@ -3,8 +3,8 @@
 Each language gives every piece of a fixed public vocabulary a probability.  A
 forward pass over a word sums the probability of all ways to cut it into pieces,
 and a text's score is the product over its words.  The probabilities are fitted by
-expectation-maximisation on a bounded sample of labelled documents:
-``docs_per_language`` texts of each language, the ones with the smallest id hash.
+expectation-maximisation on a bounded sample of labelled documents: about
+``docs_per_language`` texts of each language, chosen by a hash of their ids.
 
 Null texts and texts without a letter are ``und`` with score 0, and so is all else if
 nothing could be learned.  Ties go to the first language in alphabetical order.
@@ -19,10 +19,12 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
+from feedlake.llm.sampling import in_sample
+
 UNDETERMINED = "und"
 DOCS_PER_LANGUAGE = 200
 ROUNDS = 3
@@ -194,10 +196,9 @@ def fit(words: dict[str, Counter], pieces: frozenset[str]) -> PieceModel:
 def learn(docs: DataFrame, model_file: str, docs_per_language: int = DOCS_PER_LANGUAGE) -> PieceModel:
     """Fit on the labelled rows of ``docs`` (``doc_id``, ``text``, ``lang``)."""
     labelled = docs.where("lang is not null and text is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("place", F.row_number().over(order)).where(F.col("place") <= docs_per_language)
-    # docs_per_language rows of each language at most.
-    texts = labelled.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("total"))
+    # One row for each language.
+    texts = labelled.select("doc_id", "lang", "text").join(F.broadcast(sizes), "lang").where(in_sample(docs_per_language, F.col("total")))
     words: dict[str, Counter] = {}
     for row in texts.select("lang", "text").toLocalIterator():
         words.setdefault(row["lang"], Counter()).update(letters_of(row["text"].lower()))

@@ -3,8 +3,8 @@
 A random forest on labelled documents proposes rules: every path from a root to a
 node is a conjunction of conditions on statistics of the text.  A logistic model with
 an L1 penalty keeps the few that matter, and these become one Spark column
-expression.  Training reads at most ``MOST_LABELLED`` labelled documents, the ones
-with the smallest id hash; scoring reads every whole text.
+expression.  Training reads about ``MOST_LABELLED`` labelled documents at most, chosen
+by a hash of their ids; scoring reads every whole text.
 
 Null texts are empty.  Without labels of both kinds every score is the share of
 label 1 (0.5 without any label).
@@ -23,6 +23,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.sampling import in_sample
 from feedlake.session import freeze, new_run_folder
 
 MOST_LABELLED = 10_000
@@ -128,8 +129,8 @@ def learn(docs: DataFrame, labels: DataFrame, most: int = MOST_LABELLED) -> Rule
     """Fit rules to ``labels`` (``doc_id``, ``label`` 0 or 1) of ``docs``."""
     spark = docs.sparkSession
     chosen = labels.where("label in (0, 1)").select("doc_id", F.col("label").cast("double").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
-    # ``most`` ids at most.
+    chosen = chosen.where(in_sample(most, F.lit(chosen.count())))
+    # About ``most`` ids.
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = with_statistics(labelled).join(F.broadcast(chosen), "doc_id")
     rows = freeze(VectorAssembler(inputCols=list(STATISTICS), outputCol="features").transform(measured).repartition(4), "labelled")
