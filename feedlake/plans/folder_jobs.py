@@ -20,6 +20,7 @@ from feedlake.operators import discovery as Disc
 from feedlake.operators import documents as D
 from feedlake.operators import integrity as IC
 from feedlake.operators import monitoring as M
+from feedlake.operators import neighbours
 from feedlake.operators import series as S
 from feedlake.plans import clean_job
 from feedlake.plans import ingest as I
@@ -364,3 +365,14 @@ def station_half_hour_series(spark: SparkSession, folder: str) -> DataFrame:
 def station_week_profile(spark: SparkSession, folder: str) -> DataFrame:
     t = _tables(spark, folder)
     return S.station_week_profile(t.status_lake(), t.registry())
+
+
+def empty_station_alternatives(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return neighbours.empty_station_alternatives(t.status_lake(), t.information())
+
+
+def verify_lake_against_landing(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare every stored poll with its landed status document, for all registered systems."""
+    t = _tables(spark, folder)
+    return I.verify_status(t.landing(), t.registry(), t.status_lake())

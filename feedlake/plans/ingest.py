@@ -31,6 +31,7 @@ from feedlake import schemas
 from feedlake.operators import admission as A
 from feedlake.operators import discovery as Disc
 from feedlake.operators import documents as D
+from feedlake.operators.audit import compare_polls
 from feedlake.session import freeze, new_run_folder, temporary_tables, use_utc
 from feedlake.sources import landing as L
 from feedlake.sources import lake as K
@@ -241,3 +242,11 @@ def run_outcome(log: DataFrame, selected: DataFrame) -> DataFrame:
         "systems_failed",
         ((F.col("systems_failed") > 0) | (F.col("systems_attempted") == 0)).alias("run_failed"),
     )
+
+
+def verify_status(records: DataFrame, registry: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare the stored rows of each poll with its landed status document, for all registered systems."""
+    matched = matched_polls(records, registry, registry).where(F.col("status_seq").isNotNull())
+    polls = freeze(matched.select("system_key", "snapshot_ts", F.col("status_seq").alias("landing_seq")), "polls")
+    documents = D.normalise_status(records).join(polls, "landing_seq", "left_semi")
+    return compare_polls(polls, documents, stored)

@@ -10,6 +10,7 @@ import pytest
 
 from feedlake.operators import analytics as AN
 from feedlake.operators import monitoring as M
+from feedlake.operators import neighbours as N
 from feedlake.operators import series as S
 from feedlake.plans import folder_jobs as jobs
 
@@ -40,6 +41,7 @@ REPORTS = {
     "station_status_dedup_view": (jobs.station_status_dedup_view, S.STATION_STATUS_DEDUP_VIEW_SQL),
     "station_half_hour_series": (jobs.station_half_hour_series, S.STATION_HALF_HOUR_SERIES_SQL),
     "station_week_profile": (jobs.station_week_profile, S.STATION_WEEK_PROFILE_SQL),
+    "empty_station_alternatives": (jobs.empty_station_alternatives, N.EMPTY_STATION_ALTERNATIVES_SQL),
 }
 TABLES = ["bike_systems", "feed_landing", "status_lake", "status_lake_legacy", "info_lake"]
 
