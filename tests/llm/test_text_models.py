@@ -86,6 +86,66 @@ def test_licences(spark):
     assert found == {1: ["MIT"], 2: ["Apache-2.0"], 3: ["All rights reserved"], 4: [], 5: [], 6: []}
 
 
+#: Usual headers of licences, below a made-up copyright line.
+HEADERS = {
+    "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT""",
+    "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License""",
+    "GPL-3.0": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the""",
+    "BSD": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+}
+HEADERS["GPL-2.0"] = HEADERS["GPL-3.0"].replace("version 3", "version 2").replace("software:", "software;")
+
+
+def test_licence_headers_below_a_copyright_line(spark):
+    docs = []
+    for name, header in HEADERS.items():
+        for above in ("Copyright (c) 2020 Jane Doe\n\n", "A title\n\nCopyright 2020 J. Doe\n", ""):
+            text = above + header
+            docs += [(name, text), (name, "/*\n" + "".join(f" * {line}".rstrip() + "\n" for line in text.split("\n")) + " */")]
+    table = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(docs)], "doc_id long, text string")
+    found = {r.doc_id: r.licenses for r in licenses.scan_licenses(table).collect()}
+    assert found == {i: [name] for i, (name, _) in enumerate(docs)}
+
+
 def test_quality_learns_what_the_labels_mark(spark):
     chance = random.Random(8)
     words = lambda k: chance.choices(["river", "stone", "light", "under", "morning", "walked", "slowly"], k=k)
