@@ -78,6 +78,22 @@ def test_passages_across_documents(spark):
     assert all(texts[i][p.start : p.end] in f" {shared} " for i, r in found.items() for p in r.passages)
 
 
+def test_every_passage_of_51_words(spark):
+    chance = random.Random(11)
+    word = lambda: "".join(chance.choices("abcdefghijklmnop", k=chance.randint(2, 8)))
+    text = lambda k: " ".join(word() for _ in range(k))
+    docs, shared = [], []
+    for pair in range(400):
+        shared.append(text(51))
+        docs += [(2 * pair + side, f"{text(40)} {shared[-1]} {text(40)}") for side in (0, 1)]
+    rows = substring_dedup.repeated_passages(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert len(rows) == 800
+    assert sum(r.n_repeated for r in rows) > 0.75 * 2 * sum(map(len, shared))
+    assert all(r.n_removable == r.n_repeated * (r.doc_id % 2) for r in rows)
+    texts = dict(docs)
+    assert all(texts[r.doc_id][p.start : p.end] in f" {shared[r.doc_id // 2]} " for r in rows for p in r.passages)
+
+
 def test_fingerprints_survive_edits(spark):
     chance = random.Random(7)
     docs = [(3 * i, " ".join(chance.choices(WORDS, k=chance.randint(100, 900)))) for i in range(30)] + [(100, None), (101, ""), (103, "ab")]
