@@ -28,36 +28,47 @@ from pyspark.sql import functions as F
 from feedlake.llm.shingles import WordHashes, shared, shingle_set
 from feedlake.session import freeze
 
-#: Chance that a pair exactly at 0.85 shares no band: (1 - 0.85 ** 6) ** 28, about 2 in a million.
-BANDS, ROWS = 28, 6
+#: Values in a band, and the chance that a pair exactly at the threshold shares no band.
+ROWS, UNSEEN = 6, 2e-6
 #: A candidate is dropped once its posterior chance of reaching the threshold is below this.
 MISS = 1e-6
 BATCH = 28
 BLOCK = 1000
 
-_random = np.random.default_rng(20240229)
-_FACTORS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32) | np.uint32(1)
-_TERMS = _random.integers(0, 1 << 32, BANDS * ROWS, dtype=np.uint64).astype(np.uint32)
+
+@lru_cache(maxsize=8)
+def bands_for(percent: int) -> int:
+    """Bands that leave a pair at ``percent`` unseen with a chance of ``UNSEEN`` at most: 28 for 85, 44 for 80."""
+    each = (percent / 100) ** ROWS
+    return 1 if each >= 1 else math.ceil(math.log(UNSEEN) / math.log1p(-each))
+
+
+@lru_cache(maxsize=8)
+def _hashes(count: int) -> tuple[np.ndarray, np.ndarray]:
+    random = np.random.default_rng(20240229)
+    factors, terms = (random.integers(0, 1 << 32, count, dtype=np.uint64).astype(np.uint32) for _ in range(2))
+    return factors | np.uint32(1), terms
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, bands: int) -> np.ndarray:
     """MinHash values of one non-empty set."""
+    factors, terms = _hashes(bands * ROWS)
     values = (shingles >> np.uint64(32)).astype(np.uint32)
-    lowest = np.full(len(_FACTORS), np.iinfo(np.uint32).max, np.uint32)
+    lowest = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
     for at in range(0, len(values), 512):
-        np.minimum(lowest, (values[at : at + 512, None] * _FACTORS + _TERMS).min(0), out=lowest)
+        np.minimum(lowest, (values[at : at + 512, None] * factors + terms).min(0), out=lowest)
     return lowest
 
 
 @lru_cache(maxsize=8)
-def fewest_matches(threshold: float, miss: float = MISS) -> list[int]:
+def fewest_matches(percent: int, miss: float = MISS) -> list[int]:
     """After each batch, the fewest equal values with which a pair still has a chance of ``miss`` to reach the threshold.
 
     The similarity has a uniform prior, so after m of n equal values its posterior
     is Beta(m + 1, n - m + 1), whose upper tail is a binomial sum.
     """
-    fewest = []
-    for n in range(BATCH, BANDS * ROWS + 1, BATCH):
+    fewest, threshold = [], percent / 100
+    for n in range(BATCH, bands_for(percent) * ROWS + 1, BATCH):
         tail, m = 0.0, 0
         while True:  # P(similarity >= t) = P(Binomial(n + 1, t) <= m)
             tail += math.comb(n + 1, m) * threshold**m * (1 - threshold) ** (n + 1 - m)
@@ -74,10 +85,10 @@ def links(ids: list[int], sets: list[np.ndarray], percent: int, across: int = 0)
     Pairs already connected are skipped: they change nothing.  With ``across``,
     only pairs of one of the first ``across`` members and a later one are compared.
     """
-    signatures = np.stack([signature(s) for s in sets])
+    signatures = np.stack([signature(s, bands_for(percent)) for s in sets])
     lengths = np.array([len(s) for s in sets])
     group = np.arange(len(ids))
-    fewest = fewest_matches(percent / 100)
+    fewest = fewest_matches(percent)
     for i in range(max(1, across), len(ids)):
         others = np.arange(across or i)
         near = 100 * np.minimum(lengths[others], lengths[i]) >= percent * np.maximum(lengths[others], lengths[i])
@@ -98,7 +109,7 @@ def links(ids: list[int], sets: list[np.ndarray], percent: int, across: int = 0)
                 yield min(ids[other], ids[i]), max(ids[other], ids[i])
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _describe(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
     hashes = WordHashes()
     for batch in batches:
         counts, digests, bands = [], [], []
@@ -108,8 +119,8 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             # Two sums over the set: equal sets, and for all practical purposes only those, agree in both and in size.
             digests.append((int(shingles.sum()) << 64 | int((shingles * (shingles >> np.uint64(7) | np.uint64(1))).sum())).to_bytes(16, "big"))
             if len(shingles):
-                rows = signature(shingles).reshape(BANDS, ROWS).astype(np.uint64)
-                key = np.arange(BANDS, dtype=np.uint64)
+                rows = signature(shingles, n_bands).reshape(n_bands, ROWS).astype(np.uint64)
+                key = np.arange(n_bands, dtype=np.uint64)
                 for column in rows.T:
                     key = (key ^ column) * np.uint64(0x9E3779B97F4A7C15)
                     key ^= key >> np.uint64(29)
@@ -174,7 +185,8 @@ def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
     ``kept`` (true for that one).
     """
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    described = freeze(texts.mapInArrow(_describe, "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
+    n_bands = bands_for(percent)
+    described = freeze(texts.mapInArrow(lambda rows: _describe(rows, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
     words = described.where("n_shingles > 0")
     classes = words.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
     # Every class is known by its first document; its signature is that document's.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from feedlake.llm import fingerprints, near_dedup, substring_dedup
 from feedlake.llm.near_dedup import components
 
@@ -57,6 +58,20 @@ def test_groups_equal_brute_force(spark, monkeypatch):
     assert near_dedup.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_corpus_loses_near_copies_from_80_percent(spark):
+    chance = random.Random(12)
+    docs = []
+    for _ in range(20):
+        words = chance.choices(WORDS, k=204)  # 200 shingles; each changed word far from others spoils five
+        copy = [f"x{w}" if i in (20, 60, 100, 140) else w for i, w in enumerate(words)]
+        docs += [(len(docs), " ".join(words)), (len(docs) + 1, " ".join(copy))]
+    assert all(0.8 <= len(_shingles(a) & _shingles(b)) / len(_shingles(a) | _shingles(b)) < 0.85 for (_, a), (_, b) in zip(docs[::2], docs[1::2]))
+    kept = corpus_pipeline.one_of_each_group(spark, spark.createDataFrame(docs, "doc_id long, text string"), "")
+    assert {r.doc_id for r in kept.collect()} == set(range(0, 40, 2))
+    for percent in (80, 85):
+        assert (1 - (percent / 100) ** near_dedup.ROWS) ** near_dedup.bands_for(percent) <= 2e-6
+
+
 def test_components_of_a_long_chain(spark):
     links = [(i, i + 1) for i in range(40)] + [(50, 60), (55, 60), (50, 60)]
     found = {r.id: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
