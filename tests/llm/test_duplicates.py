@@ -118,3 +118,18 @@ def test_fingerprints_survive_edits(spark):
     assert min(r.near_edited for r in prose) > 0.5 and max(r.near_next for r in prose) < 0.1
     assert {r.doc_id: r.near_next for r in rows}[100] == 1.0
     assert fingerprints.read(prose[0].fingerprint) == fingerprints.chunk_set(dict(docs)[prose[0].doc_id])
+
+
+def test_short_texts_inside_longer_ones():
+    chance = random.Random(13)
+    likeness = {}
+    for around in (12, 1000):
+        found = []
+        for _ in range(100):
+            short = " ".join(chance.choices(WORDS, k=52))[:290]
+            rest = " ".join(chance.choices(WORDS, k=around))
+            found.append(fingerprints.containment(*map(fingerprints.chunk_set, (short, f"{short} {rest}"))))
+        likeness[around] = found
+    assert min(likeness[12]) > 0.8 and min(likeness[1000]) > 0.4
+    for text in ("", "ab", "a short text " * 9, "a longer text " * 99):
+        assert fingerprints.read(fingerprints.written(fingerprints.chunk_set(text))) == fingerprints.chunk_set(text)
