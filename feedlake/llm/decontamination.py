@@ -8,14 +8,15 @@ stretches too short for any window are breaks too.
 
 Windows are sent to the executors in blocks of at most ``BLOCK_ITEMS`` items of at
 most ``BLOCK_BYTES`` together (or one longer item), and each block is searched in
-all documents.  Null and empty texts have no words; items without words, and null
+all documents as they came; what is found goes along in the document's row, so the
+blocks make no difference to the result.  Null and empty texts have no words; items without words, and null
 texts, have no windows; items with equal ids count once.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,12 @@ BLOCK_ITEMS, BLOCK_BYTES = 20_000, 16_000_000
 _WORD_BYTES = bytes(ord(chr(b).lower()) if b < 128 and chr(b).isalnum() else b if b > 127 else 32 for b in range(256))
 _WORD = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 
-SPANS = "n_words long, spans array<struct<start: int, end: int>>, items array<string>"
+SPANS = "spans array<struct<start: int, end: int>>, items array<string>"
+_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+_ITEMS = pa.list_(pa.string())
+
+#: Words of a text, its spans inside windows, and the items found.
+Found = tuple[int, list[tuple[int, int]], list[str]]
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -55,7 +61,7 @@ class Phrases:
             self.groups.append((width, np.array(same, np.int64), [sorted(found[w]) for w in same]))
         self.shortest = self.groups[0][0] if self.groups else 0
 
-    def search(self, texts: list[str | None]) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
+    def search(self, texts: list[str | None]) -> Iterator[Found]:
         """For each text: its words, the merged spans of words inside windows, and the items found."""
         number, parts, sizes = self.numbers.get, [], []
         for text in texts:
@@ -110,6 +116,57 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, str | None]
     yield block
 
 
+def merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, those that overlap or touch as one."""
+    done: list[tuple[int, int]] = []
+    for start, end in sorted(spans):
+        if done and start <= done[-1][1]:
+            done[-1] = done[-1][0], max(done[-1][1], end)
+        else:
+            done.append((start, end))
+    return done
+
+
+def _arrays(found: list[Found]) -> list[pa.Array]:
+    pairs = [[{"start": a, "end": b} for a, b in spans] for _, spans, _ in found]
+    return [pa.array(pairs, _SPANS), pa.array([items for *_, items in found], _ITEMS)]
+
+
+def _searched(docs: DataFrame, benchmark: DataFrame, window: int, finish: Callable[[pa.RecordBatch, list[Found]], pa.RecordBatch], schema) -> DataFrame:
+    """What ``finish`` makes of each batch of ``docs`` and all that was found in it."""
+    carried = "found"
+    while carried.lower() in map(str.lower, docs.columns):
+        carried += "_"
+    blocks = [docs.sparkSession.sparkContext.broadcast(Phrases(block, window)) for block in _blocks(benchmark)]
+    kind = f"struct<{SPANS.replace(' array', ': array')}>"
+
+    def search(batch: pa.RecordBatch, phrases) -> list[Found]:
+        found = list(phrases.value.search(batch.column("text").to_pylist()))
+        if carried not in batch.schema.names:
+            return found
+        earlier = batch.column(carried).to_pylist()
+        return [
+            (n, merged(spans + [(s["start"], s["end"]) for s in old["spans"]]), sorted({*items, *old["items"]}))
+            for (n, spans, items), old in zip(found, earlier)
+        ]
+
+    for phrases in blocks[:-1]:
+
+        def carry(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                column = pa.StructArray.from_arrays(_arrays(search(batch, phrases)), ["spans", "items"])
+                others = [name for name in batch.schema.names if name != carried]
+                yield pa.RecordBatch.from_arrays([*map(batch.column, others), column], [*others, carried])
+
+        docs = docs.mapInArrow(carry, docs.schema if carried in docs.columns else docs.withColumn(carried, F.lit(None).cast(kind)).schema)
+
+    def last(batches: Iterator[pa.RecordBatch], phrases=blocks[-1]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield finish(batch, search(batch, phrases))
+
+    return docs.mapInArrow(last, schema)
+
+
 def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """What of each document lies in the benchmark.
 
@@ -117,36 +174,12 @@ def benchmark_spans(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
     removal spans, as word positions with an exclusive end) and ``items`` (ids of
     the items with occurring windows, sorted as strings).
     """
-    texts = docs.select("doc_id", "text")
-    parts = []
-    for block in _blocks(benchmark):
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
 
-        def search(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                counts, spans, items = zip(*phrases.value.search(batch.column(1).to_pylist())) if len(batch) else ((), (), ())
-                pairs = [[{"start": a, "end": b} for a, b in s] for s in spans]
-                kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(counts, pa.int64()), pa.array(pairs, kind), pa.array(items, pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "spans", "items"],
-                )
-
-        parts.append(texts.mapInArrow(search, f"doc_id long, {SPANS}"))
-    if len(parts) == 1:
-        return parts[0]
-    found = parts[0]
-    for more in parts[1:]:
-        found = found.unionAll(more)
-    last = "element_at(done, -1)"
-    merge = (
-        "aggregate(array_sort(flatten(collect_list(spans))), cast(array() as array<struct<start: int, end: int>>), (done, s) -> "
-        f"if(size(done) > 0 and s.start <= try_element_at(done, -1).end, "
-        f"concat(slice(done, 1, size(done) - 1), array(struct({last}.start as start, greatest({last}.end, s.end) as end))), concat(done, array(s))))"
-    )
-    return found.groupBy("doc_id").agg(
-        F.first("n_words").alias("n_words"), F.expr(merge).alias("spans"), F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items")
-    )
+    def listed(batch: pa.RecordBatch, found: list[Found]) -> pa.RecordBatch:
+        counts = pa.array([n for n, *_ in found], pa.int64())
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), counts, *_arrays(found)], ["doc_id", "n_words", "spans", "items"])
+
+    return _searched(docs.select("doc_id", "text"), benchmark, window, listed, f"doc_id long, n_words long, {SPANS}")
 
 
 def without_spans(text: str, spans: list[tuple[int, int]]) -> str:
@@ -164,16 +197,15 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
     All columns and rows stay; ``n_chars``, where there is one, follows the text.
     """
-    for block in _blocks(benchmark):
-        phrases = docs.sparkSession.sparkContext.broadcast(Phrases(block, window))
 
-        def cut(batches: Iterator[pa.RecordBatch], phrases=phrases) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                texts = batch.column("text").to_pylist()
-                for row, (_, spans, _) in enumerate(phrases.value.search(texts)):
-                    if spans:
-                        texts[row] = without_spans(texts[row], spans)
-                yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(texts, pa.string()))
+    def cut(batch: pa.RecordBatch, found: list[Found]) -> pa.RecordBatch:
+        texts = batch.column("text").to_pylist()
+        for row, (_, spans, _) in enumerate(found):
+            if spans:
+                texts[row] = without_spans(texts[row], spans)
+        columns = [pa.array(texts, pa.string()) if name == "text" else batch.column(name) for name in names]
+        return pa.RecordBatch.from_arrays(columns, names)
 
-        docs = docs.mapInArrow(cut, docs.schema)
+    names = docs.columns
+    docs = _searched(docs, benchmark, window, cut, docs.schema)
     return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else docs

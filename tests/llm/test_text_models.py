@@ -47,6 +47,20 @@ def test_benchmark_spans_and_cleaning(spark, monkeypatch):
     assert decontamination.benchmark_spans(table, items.limit(0)).where("size(spans) > 0").count() == 0
 
 
+def test_blocks_of_items_make_no_difference(spark, monkeypatch):
+    words = [f"w{i}" for i in range(30)]
+    items = [("a", " ".join(words[:16])), ("b", " ".join(words[8:24])), ("c", "w7 w26"), ("d", "w25 w26 w27")]
+    benchmark = spark.createDataFrame(items, "item_id string, text string").coalesce(1)
+    docs = [(1, " ".join(words)), (1, "other text"), (None, " ".join(words[:16])), (None, "w7 w26")]  # ids repeat and are missing
+    table = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, found string")
+    for most in (20_000, 1):
+        monkeypatch.setattr(decontamination, "BLOCK_ITEMS", most)
+        spans = [(r.doc_id, [tuple(s) for s in r.spans], r["items"]) for r in decontamination.benchmark_spans(table, benchmark).collect()]
+        assert sorted(spans, key=str) == sorted([(1, [(0, 24), (25, 28)], ["a", "b", "d"]), (1, [], []), (None, [(0, 16)], ["a"]), (None, [(0, 2)], ["c"])], key=str)
+        clean = decontamination.decontaminate(table, benchmark).collect()
+        assert sorted((r.text.split(), r.found) for r in clean) == [([], "x"), ([], "x"), (["other", "text"], "x"), (["w24", "w28", "w29"], "x")]
+
+
 # Invented addresses and numbers.
 PRIVATE = "Ask jo.doe@mail.example.org or +1 (212) 555-0188, host 10.0.0.7; card 4111 1111 1111 1111. v1.2.3.999"
 
