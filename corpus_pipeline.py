@@ -14,7 +14,7 @@ from feedlake.session import freeze
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; texts without letters go."""
+    """All documents but those without letters; a text in a language that no label teaches stays."""
     model = language.learn(docs, corpus_jobs.language_vocabulary())
     return language.keep_known(docs, model)
 
