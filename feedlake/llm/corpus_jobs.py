@@ -12,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontamination, fingerprints, language, licenses, near_dedup, packing, personal_data, quality, sharding, substring_dedup
+from feedlake.llm import collocations as phrases
+from feedlake.llm import hard_negatives as negatives
+from feedlake.llm import decontamination, fingerprints, language, licenses, near_dedup, packing, personal_data, pieces, quality, sharding, substring_dedup
 
 SHARDS = 40
 
@@ -88,12 +90,12 @@ def fingerprint_containment(spark: SparkSession, folder: str) -> DataFrame:
 def document_language(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Language of every document, learned from two thirds of the labelled ones."""
     docs = _table(spark, folder, "documents")
-    model = language.learn(docs.where(~held_out()), language_vocabulary(tokenizers))
+    model = language.learn(docs.where(~held_out()), piece_model(tokenizers))
     found = language.identify(docs.select("doc_id", "text"), model)
     return found.select("doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
-def language_vocabulary(tokenizers: str | None = None) -> str:
+def piece_model(tokenizers: str | None = None) -> str:
     return os.path.join(tokenizer_folder(tokenizers), "piece_bpe_32k.model")
 
 
@@ -103,3 +105,34 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     return placed.select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
+
+
+def piece_ids(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document and the text they stand for, as checksums."""
+    found = pieces.encode_pieces(_table(spark, folder, "documents"), piece_model(tokenizers))
+    return found.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "agrees",
+    )
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Near rows of other labels for every hundredth vector and its best positives.
+
+    Every seventh label is moved on by one, as a stand-in for noisy labels.
+    """
+    finite = lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
+    rows = _table(spark, folder, "embeddings").where(F.forall("embedding", finite)).select(
+        "vec_id",
+        F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label")).alias("label"),
+        F.transform("embedding", lambda x: F.floor(256 * x.cast("double"))).alias("vector"),
+    )
+    return negatives.hard_negatives(rows, F.col("vec_id") % 100 == 0)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 strongest phrases of every language in the documents."""
+    return phrases.collocations(_table(spark, folder, "documents"))
