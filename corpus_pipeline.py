@@ -15,7 +15,7 @@ from feedlake.session import freeze
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents but those without letters; a text in a language that no label teaches stays."""
-    model = language.learn(docs, corpus_jobs.language_vocabulary())
+    model = language.learn(docs, corpus_jobs.piece_model())
     return language.keep_known(docs, model)
 
 
