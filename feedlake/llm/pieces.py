@@ -8,7 +8,8 @@ without a piece become their UTF-8 bytes if the vocabulary has byte pieces, else
 unknown id.
 
 Every Arrow batch is checked against the ``sentencepiece`` library: ``agrees`` says
-whether both gave the same ids and the same decoded text.
+whether both gave the same ids, and whether decoding gave the text back or, where a
+vocabulary cannot do that, the library's decoded text.
 
 The vocabulary must take texts as they are (no Unicode normalisation), with a space
 put before the text, as is common for byte-fallback vocabularies.  A null text is
@@ -20,15 +21,16 @@ from __future__ import annotations
 
 import codecs
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
-#: Parts up to this length are remembered, and so many of them; neither changes a result.
+#: Parts up to this length are remembered, and so many of them or twice that; neither changes a result.
 REMEMBERED_LENGTH, REMEMBERED = 40, 400_000
 
 
@@ -41,6 +43,24 @@ def _runs(others: str) -> re.Pattern[str]:
 codecs.register_error("feedlake.each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
 
+class _Known(dict):
+    """Ids of the parts met lately: two generations, of which the older is dropped when the younger is full."""
+
+    def __init__(self, encode: Callable[[str], tuple[int, ...]]):
+        self.encode, self.older = encode, {}
+
+    def __missing__(self, part: str) -> tuple[int, ...]:
+        found = self.older.get(part)
+        if found is None:
+            found = self.encode(part)
+        if len(part) <= REMEMBERED_LENGTH:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[part] = found
+        return found
+
+
 class PieceVocabulary:
     """Pieces and scores of one merge-type vocabulary."""
 
@@ -65,36 +85,41 @@ class PieceVocabulary:
         cut = lambda runs: [pair for pair in self.adjacent if len(runs.findall(pair)) > 1]
         runs = _runs("".join({c for pair in cut(_runs("")) for c in pair if c.isalnum()}))
         self.parts = re.compile(r"(?s).+") if cut(runs) else runs
-        self.known: dict[str, tuple[int, ...]] = {}
+        self.known = _Known(self.encode_part)
 
     def encode(self, text: str) -> list[int]:
         """Ids of one text, without begin or end ids."""
-        ids: list[int] = []
-        if not text:
-            return ids
-        known = self.known
-        for part in self.parts.findall(SPACE + text.replace(" ", SPACE)):
-            found = known.get(part)
-            if found is None:
-                found = self._encode_part(part)
-            ids += found
-        return ids
-
-    def _encode_part(self, part: str) -> tuple[int, ...]:
+        parts = self.parts.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return list(chain.from_iterable(map(self.known.__getitem__, parts)))
+
+    def encode_part(self, part: str) -> tuple[int, ...]:
+        """Ids of a part of a text that no piece reaches out of."""
         if len(part) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[part] = found = tuple(self.merge(part))
-            return found
+            return tuple(self._ids(self._merge_short(part)))
         ids, start = [], 0
         for end in range(1, len(part) + 1):
             if end == len(part) or part[end - 1 : end + 1] not in self.adjacent:
-                ids += self.merge(part[start:end])
+                ids += self._ids(self._merge(part[start:end]))
                 start = end
         return tuple(ids)
 
-    def merge(self, symbols: str) -> Iterator[int]:
-        """Ids of a run of characters, merged pair by pair in the order of the agenda."""
+    def _merge_short(self, symbols: str) -> list[str]:
+        """Symbols left when no pair merges; the agenda is a list with the cost of each pair, read through at every step."""
+        costs, never = self.costs, float("inf")
+        held = list(symbols)
+        agenda = [costs.get(a + b, never) for a, b in zip(held, symbols[1:])]
+        while agenda and (least := min(agenda)) < never:
+            at = agenda.index(least)
+            held[at] += held.pop(at + 1)
+            del agenda[at]
+            if at < len(agenda):
+                agenda[at] = costs.get(held[at] + held[at + 1], never)
+            if at:
+                agenda[at - 1] = costs.get(held[at - 1] + held[at], never)
+        return held
+
+    def _merge(self, symbols: str) -> list[str]:
+        """The same for runs of any length, with the agenda in a heap."""
         costs = self.costs
         held: list[str] = list(symbols)  # a merged symbol stands at its first character, the rest are empty
         before, after = list(range(-1, len(held) - 1)), list(range(1, len(held) + 1))
@@ -113,7 +138,10 @@ class PieceVocabulary:
                     heappush(agenda, (costs[union], left, following, len(union)))
             if (previous := before[left]) >= 0 and (union := held[previous] + held[left]) in costs:
                 heappush(agenda, (costs[union], previous, left, len(union)))
-        for symbol in filter(None, held):
+        return held
+
+    def _ids(self, symbols: list[str]) -> Iterator[int]:
+        for symbol in filter(None, symbols):
             if (found := self.ids.get(symbol)) is not None:
                 yield found
             elif self.bytes:
@@ -141,7 +169,7 @@ def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.R
         ids = list(map(vocab.encode, texts))
         decoded = list(map(vocab.decode, ids))
         theirs = vocab.library.encode(texts, num_threads=1)
-        agrees = [a == b and c == d for a, b, c, d in zip(ids, theirs, decoded, vocab.library.decode(theirs, num_threads=1))]
+        agrees = [a == b and (c == text or c == vocab.library.decode(b)) for a, b, c, text in zip(ids, theirs, decoded, texts)]
         added = [pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string()), pa.array(agrees, pa.bool_())]
         yield pa.RecordBatch.from_arrays([batch.column(0), *added], ["doc_id", "ids", "decoded", "agrees"])
 
