@@ -103,11 +103,7 @@ def plan_polls(
     document) and each feeds several later steps, so both are checkpointed:
     the landing log is parsed once and the plans stay short.
     """
-    matched = matched_polls(records, registry, selected)
-    if arrival_order:
-        arrival = Disc.selected_records(records, selected).groupBy(*Disc.POLL).agg(F.max("landing_seq").alias("arrival"))
-        matched = matched.join(arrival, Disc.POLL)
-    matched = freeze(matched, "polls")
+    matched = freeze(matched_polls(records, registry, selected), "polls")
     verdicts = freeze(
         role_verdicts(records, document_roles(matched)).select("landing_seq", "kind", "error", "feed_last_updated", "entries"),
         "verdicts",
@@ -147,6 +143,8 @@ def plan_polls(
         "status_decision",
         "info_seq",
         "info_decision",
+        A.status_arrival().alias("status_arrival"),
+        A.information_arrival().alias("info_arrival"),
     )
 
 

@@ -9,12 +9,12 @@ the micro-batch touches.  The state is durable tables, not a state store:
   judged with all of them;
 * the lake and the ingest log (with the micro-batch id of each log row).
 
-A poll is taken up (again) whenever one of its records arrives, and judged
-as if its last record were its arrival, so documents of one admission key
-rank by that arrival position.  Every key keeps the poll that wrote it as its
-owner: judged again, the owner stays written, without writing its rows twice,
-and any other poll of the key is skipped, however the records were cut into
-micro-batches.  A micro-batch that was cut off and is redone after a restart
+A poll is taken up (again) whenever one of its records arrives.  Polls of one
+admission key rank by the record that completed each for that key, not by the poll's
+last record of all, so records that don't concern a key never change who wins it.
+Every key keeps the poll that wrote it as its owner, with its arrival in the log:
+judged again, the owner stays written, without writing its rows twice.  Log and lake
+are therefore the same however the records were cut into micro-batches.  A micro-batch that was cut off and is redone after a restart
 therefore adds nothing twice.  The final log is the newest log row of
 each poll.
 """
@@ -37,6 +37,7 @@ from feedlake.sources import registry as R
 RECORDS_TABLE = "landing_records"
 STREAM_LOG_TABLE = "stream_log"
 POLL = ["system_key", "snapshot_ts"]
+ARRIVALS = ["status_arrival", "info_arrival"]
 
 
 def records_path(lake: K.Lake) -> str:
@@ -58,8 +59,9 @@ def _read_records(spark: SparkSession, lake: K.Lake) -> DataFrame:
 
 
 def read_stream_log(spark: SparkSession, lake: K.Lake) -> DataFrame:
-    """Every log row the stream wrote, with its ``batch_id``."""
-    schema = schemas.StructType(schemas.INGEST_LOG.fields + [schemas.StructField("batch_id", schemas.LongType(), True), schemas.StructField("date", schemas.DateType(), True)])
+    """Every log row the stream wrote, with the poll's arrival for each key and the row's ``batch_id``."""
+    further = [schemas.StructField(name, schemas.LongType()) for name in ARRIVALS + ["batch_id"]]
+    schema = schemas.StructType([*schemas.INGEST_LOG.fields, *further, schemas.StructField("date", schemas.DateType())])
     try:
         return spark.read.schema(schema).parquet(stream_log_path(lake))
     except Exception as err:
@@ -123,7 +125,7 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
     K.append_information(
         _new_only(info, A.prune_to_days(K.read_information(spark, lake.info_path), touched_days)), lake.info_path
     )
-    K.append_log(plan.log().withColumn("batch_id", F.lit(batch_id).cast("bigint")), stream_log_path(lake))
+    K.append_log(plan.polls.select(*schemas.LOG_COLUMNS, *ARRIVALS).withColumn("batch_id", F.lit(batch_id).cast("bigint")), stream_log_path(lake))
 
 
 def start(

@@ -46,6 +46,32 @@ def test_a_key_keeps_its_first_owner(spark, tmp_path):
         assert K.read_information(spark, lake.info_path).count() == 1
 
 
+def _outcome(spark, rows, lake, cuts):
+    """Final log and lake after the records landed in micro-batches that end before each cut."""
+    rows = sorted(rows, key=lambda row: row[0])
+    for batch_id, (start, end) in enumerate(zip([0, *cuts], [*cuts, 1 << 60])):
+        if batch := [row for row in rows if start <= row[0] < end]:
+            collect.process_batch(spark, landing_rows(spark, batch), batch_id, _registry(spark), lake)
+    tables = collect.final_log(spark, lake), K.read_status(spark, lake.status_path), K.read_information(spark, lake.info_path)
+    return [sorted(map(str, table.collect())) for table in tables]
+
+
+def test_no_cut_changes_log_or_lake(spark, tmp_path):
+    """Made-up polls of one stamp whose records interleave: late information, and a broken document before a good one."""
+    info = [{"station_id": "s1", "name": "x"}]
+    late = _poll(10, "a", "2026-01-01 00:00:00", stamp=100, info=info)
+    late[2] = (30, *late[2][1:])
+    broken = _poll(12, "b", "2026-01-01 00:00:00", stamp=7, info=info, status_payload={"last_updated": 7, "data": {"stations": None}})
+    broken[2] = (31, *broken[2][1:])
+    rows = late + _poll(20, "a", "2026-01-01 00:01:00", stamp=100, info=info) + broken + _poll(24, "b", "2026-01-01 00:01:00", stamp=7, info=info)
+    whole = _outcome(spark, rows, K.Lake(str(tmp_path / "whole")), [])
+    assert "1, 0, 0), status_rows=1" in whole[0][0] and len(whole[1]) == len(whole[2]) == 2
+    for number, cuts in enumerate([[30], [13, 21, 26]]):
+        assert _outcome(spark, rows, K.Lake(str(tmp_path / f"cut{number}")), cuts) == whole
+    batch = I.ingest(spark, landing_rows(spark, rows), _registry(spark), K.Lake(str(tmp_path / "batch")), arrival_order=True)
+    assert sorted(map(str, batch.collect())) == whole[0]
+
+
 def test_restart_resumes_from_checkpoint(spark, tmp_path):
     landing, registry = _landing(spark), _registry(spark)
     folder, checkpoint = str(tmp_path / "landing"), str(tmp_path / "checkpoint")
