@@ -54,6 +54,11 @@ def kind_from_url(url: Column) -> Column:
     return F.when(url.endswith(STATUS_SUFFIX), F.lit(STATUS)).when(url.endswith(INFO_SUFFIX), F.lit(INFORMATION))
 
 
+def of_kind(url: Column, kind: str) -> Column:
+    """Whether a URL names a document of one kind, as a condition that a Parquet scan can check."""
+    return url.endswith({STATUS: STATUS_SUFFIX, INFORMATION: INFO_SUFFIX}[kind])
+
+
 def station_array(doc: Column) -> Column:
     """``data.stations`` as ``array<variant>``; NULL when absent or not an array."""
     return F.try_variant_get(doc, "$.data.stations", "array<variant>")
@@ -208,13 +213,14 @@ def judged_entries(entries: DataFrame) -> DataFrame:
     )
 
 
-def feed_records(landing: DataFrame) -> DataFrame:
-    """Status and information records (by URL), copies included."""
-    return L.spread_records(landing.where(kind_from_url(F.col("url")).isNotNull()), landing)
+def feed_records(landing: DataFrame, kind: str | None = None) -> DataFrame:
+    """Records of one kind or, without one, status and information records; chosen by URL in the scan, copies included."""
+    wanted = kind_from_url(F.col("url")).isNotNull() if kind is None else of_kind(F.col("url"), kind)
+    return L.spread_records(landing.where(wanted), landing)
 
 
-def document_entries(landing: DataFrame) -> DataFrame:
-    return typed_entries(parse_documents(feed_records(landing)))
+def document_entries(landing: DataFrame, kind: str | None = None) -> DataFrame:
+    return typed_entries(parse_documents(feed_records(landing, kind)))
 
 
 def validate_documents(landing: DataFrame) -> DataFrame:
@@ -230,14 +236,14 @@ def quarantine_rejected_documents(landing: DataFrame) -> DataFrame:
     )
 
 
-def _entries_with_error(landing: DataFrame) -> DataFrame:
-    entries = document_entries(landing).dropDuplicates(["landing_seq", "pos"])
+def _entries_with_error(landing: DataFrame, kind: str | None = None) -> DataFrame:
+    entries = document_entries(landing, kind).dropDuplicates(["landing_seq", "pos"])
     return judged_entries(entries).where(F.col("pos").isNotNull())
 
 
-def explode_stations(landing: DataFrame) -> DataFrame:
-    """Entries of status and information documents whose error is NULL or a schema misfit."""
-    rows = _entries_with_error(landing).where(F.col("error").isNull() | (F.col("error") == SCHEMA_MISMATCH))
+def explode_stations(landing: DataFrame, kind: str | None = None) -> DataFrame:
+    """Entries of status and information documents (or of one kind) whose error is NULL or a schema misfit."""
+    rows = _entries_with_error(landing, kind).where(F.col("error").isNull() | (F.col("error") == SCHEMA_MISMATCH))
     return rows.select("landing_seq", "system_key", "snapshot_ts", "kind", "pos", "station_id")
 
 
@@ -270,18 +276,18 @@ def information_rows(entries: DataFrame) -> DataFrame:
 
 
 def normalise_status(landing: DataFrame) -> DataFrame:
-    rows = _entries_with_error(landing).where(F.col("error").isNull() & (F.col("kind") == STATUS))
+    rows = _entries_with_error(landing, STATUS).where(F.col("error").isNull())
     return status_rows(rows)
 
 
 def normalise_information(landing: DataFrame) -> DataFrame:
-    rows = _entries_with_error(landing).where(F.col("error").isNull() & (F.col("kind") == INFORMATION))
+    rows = _entries_with_error(landing, INFORMATION).where(F.col("error").isNull())
     return information_rows(rows)
 
 
 def _misfit_tolerant_status(landing: DataFrame) -> DataFrame:
-    rows = _entries_with_error(landing)
-    return rows.where((F.col("kind") == STATUS) & (F.col("error").isNull() | (F.col("error") == SCHEMA_MISMATCH)))
+    rows = _entries_with_error(landing, STATUS)
+    return rows.where(F.col("error").isNull() | (F.col("error") == SCHEMA_MISMATCH))
 
 
 def coerce_flags(landing: DataFrame) -> DataFrame:
@@ -325,7 +331,7 @@ def derive_snapshot_keys(landing: DataFrame) -> DataFrame:
 
 def duplicate_station_entries(landing: DataFrame) -> DataFrame:
     """Stations listed more than once within one status document."""
-    rows = explode_stations(landing).where((F.col("kind") == STATUS) & F.col("station_id").isNotNull())
+    rows = explode_stations(landing, STATUS).where(F.col("station_id").isNotNull())
     return (
         rows.groupBy("landing_seq", "system_key", "snapshot_ts", "station_id")
         .agg(F.count(F.lit(1)).alias("occurrences"))

@@ -38,6 +38,14 @@ def test_url_filter_comes_before_the_payload_moves(spark, data_dir):
     assert not any("payload" in line for line in plan.splitlines() if "Aggregate" in line)
 
 
+def test_scan_reads_one_kind_of_document(spark, data_dir):
+    folder = f"{data_dir}/sf0.001"
+    status = [jobs.normalise_status, jobs.coerce_flags, jobs.coerce_counts, jobs.count_ebikes, jobs.duplicate_station_entries]
+    for job, wanted, other in [*((job, "status", "information") for job in status), (jobs.normalise_information, "information", "status")]:
+        pushed = [line.split("PushedFilters:")[1].split("]")[0] for line in _plan(job(spark, folder)).splitlines() if "PushedFilters:" in line]
+        assert pushed and all(f"station_{wanted}" in filters and f"station_{other}" not in filters for filters in pushed)
+
+
 def test_freshness_needs_no_grouping(spark, data_dir):
     status = jobs._tables(spark, f"{data_dir}/sf0.001").status()
     assert "hashpartitioning" not in _plan(IC.check_freshness(status, dt.datetime(2026, 3, 14)))
