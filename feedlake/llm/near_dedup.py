@@ -11,7 +11,8 @@ bucket hands on one link for each class that joins another, never all pairs.
 Buckets with more than ``BLOCK`` classes are cut into blocks, and every pair of
 blocks is a bucket of its own, so a task holds two blocks at most.
 
-Documents without words are linked with nothing.  Null document ids are left out.
+Documents without words are linked with nothing.  Rows have numbers of their own, so
+ids may repeat or be null: a row stands for its text, not for its id.
 """
 
 from __future__ import annotations
@@ -22,7 +23,8 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedlake.llm.shingles import WordHashes, shared, shingle_set
@@ -113,7 +115,7 @@ def _describe(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.Re
     hashes = WordHashes()
     for batch in batches:
         counts, digests, bands = [], [], []
-        for text in batch.column(1):
+        for text in pc.struct_field(batch.column("doc"), "text"):
             shingles = shingle_set(text.as_py(), hashes)
             counts.append(len(shingles))
             # Two sums over the set: equal sets, and for all practical purposes only those, agree in both and in size.
@@ -128,8 +130,8 @@ def _describe(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.Re
             else:
                 bands.append(np.zeros(0, np.int64))
         yield pa.RecordBatch.from_arrays(
-            [batch.column(0), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
-            ["doc_id", "n_shingles", "digest", "bands"],
+            [batch.column("doc"), pa.array(counts, pa.int64()), pa.array(digests, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
+            ["doc", "n_shingles", "digest", "bands"],
         )
 
 
@@ -145,18 +147,18 @@ def _compare(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*pairs)], ["a", "b"])
 
     for batch in batches:
-        for key, i, j, block, doc_id, text in zip(*(batch.column(c).to_pylist() for c in range(5)), batch.column(5)):
+        for key, i, j, block, class_id, text in zip(*(batch.column(c).to_pylist() for c in range(5)), batch.column(5)):
             if (key, i, j) != bucket:
                 yield from found()
                 bucket, ids, sets, first = (key, i, j), [], [], 0
-            ids.append(doc_id)
+            ids.append(class_id)
             sets.append(shingle_set(text.as_py(), hashes))
             first += i != j and block == i
     yield from found()
 
 
 def components(links: DataFrame) -> DataFrame:
-    """Each linked id with the smallest id it is connected to: ``id``, ``component``.
+    """Each linked id but the smallest, with the smallest id it is connected to: ``id``, ``component``.
 
     ``links`` has ``a`` < ``b``.  Every id repeatedly takes the smallest id seen by
     its neighbours, and links are rewritten to those, until all point at their
@@ -177,51 +179,69 @@ def components(links: DataFrame) -> DataFrame:
         edges = following
 
 
-def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Group documents linked, directly or through others, at ``percent`` of shared shingles or more.
+def _groups(docs: DataFrame, percent: int) -> tuple[DataFrame, DataFrame]:
+    """Numbered rows of ``docs`` with their whole row in ``doc``, and the group of each.
 
-    Returns for every row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
-    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable) and
-    ``kept`` (true for that one).
+    Groups have ``row_id``, ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``.
     """
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
     n_bands = bands_for(percent)
-    described = freeze(texts.mapInArrow(lambda rows: _describe(rows, n_bands), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
-    words = described.where("n_shingles > 0")
-    classes = words.groupBy("digest", "n_shingles").agg(F.min("doc_id").alias("class_id"))
-    # Every class is known by its first document; its signature is that document's.
-    members = described.select("doc_id", "bands").join(classes.select(F.col("class_id").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    banded = members.select("doc_id", F.explode("bands").alias("key"))
+    kind = docs.select(F.struct("*").alias("doc")).schema["doc"].dataType.simpleString()
+    described = docs.select(F.struct("*").alias("doc")).mapInArrow(
+        lambda rows: _describe(rows, n_bands), f"doc {kind}, n_shingles long, digest binary, bands array<long>"
+    )
+    described = freeze(described.withColumn("row_id", F.monotonically_increasing_id()), "signatures")
+    rows = described.select("row_id", "doc.doc_id", "n_shingles", "digest")
+    # Of a group's rows the one with the smallest id stays; rows without an id come last, and equals go by number.
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")).alias("first")
+    classes = freeze(rows.where("n_shingles > 0").groupBy("digest", "n_shingles").agg(F.min("row_id").alias("class_id"), first), "classes")
+    # Every class is known by one of its rows; its signature and text are that row's.
+    members = described.select(F.col("row_id").alias("class_id"), "bands").join(classes.select("class_id"), "class_id", "left_semi")
+    banded = members.select("class_id", F.explode("bands").alias("key"))
     buckets = (
         banded.groupBy("key")
-        .agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("doc_id"), 16)).alias("who"))
+        .agg(F.count("*").alias("size"), F.sum(F.shiftright(F.xxhash64("class_id"), 16)).alias("who"))
         .where("size > 1")
         .groupBy("size", "who")  # bands that hold the same classes are compared once
         .agg(F.min("key").alias("key"))
         .select("key", F.ceil(F.col("size") / BLOCK).cast("int").alias("blocks"))
     )
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("class_id"), F.col("blocks")).cast("int")
     sides = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda o: F.struct(F.least(o, "block").alias("i"), F.greatest(o, "block").alias("j")))
-    placed = banded.join(buckets, "key").withColumn("block", block).select("key", "doc_id", "block", F.explode(sides).alias("part"))
-    placed = freeze(placed.select("key", "part.i", "part.j", "block", "doc_id"), "buckets")
+    placed = banded.join(buckets, "key").withColumn("block", block).select("key", "class_id", "block", F.explode(sides).alias("part"))
+    placed = freeze(placed.select("key", "part.i", "part.j", "block", "class_id"), "buckets")
+    texts = described.select(F.col("row_id").alias("class_id"), "doc.text")
     compared = (
-        placed.join(texts.hint("merge"), "doc_id")  # one way at every size
-        .select("key", "i", "j", "block", "doc_id", "text")
+        placed.join(texts.hint("merge"), "class_id")  # one way at every size
+        .select("key", "i", "j", "block", "class_id", "text")
         .repartition("key", "i", "j")
-        .sortWithinPartitions("key", "i", "j", "block", "doc_id")
-    )
-    found = compared.mapInArrow(lambda rows: _compare(rows, percent), "a long, b long")
-    merged = components(found)
-    named = classes.join(merged, classes["class_id"] == merged["id"], "left").select(
-        "digest", "n_shingles", F.coalesce("component", "class_id").alias("component_id")
+        .sortWithinPartitions("key", "i", "j", "block", "class_id")
     )
-    component: Column = F.coalesce("component_id", "doc_id")
-    return described.join(named, ["digest", "n_shingles"], "left").select(
-        "doc_id", "n_shingles", component.alias("component_id"), (F.col("doc_id") == component).alias("kept")
+    merged = components(compared.mapInArrow(lambda rows: _compare(rows, percent), "a long, b long"))
+    # Only linked classes look for the first row of their component; all others have their own.
+    roots = merged.select(F.col("component").alias("id"), "component").distinct()
+    linked = classes.join(merged.unionAll(roots).withColumnRenamed("id", "class_id"), "class_id")
+    firsts = linked.groupBy("component").agg(F.min("first").alias("shared"))
+    shared = linked.join(firsts, "component").select("class_id", "shared")
+    named = classes.join(shared, "class_id", "left").select("digest", "n_shingles", F.coalesce("shared", "first").alias("first"))
+    columns = ["row_id", "doc_id", "n_shingles"]
+    grouped = rows.where("n_shingles > 0").join(named, ["digest", "n_shingles"]).select(
+        *columns, F.col("first.doc_id").alias("component_id"), (F.col("row_id") == F.col("first.row_id")).alias("kept")
     )
+    wordless = rows.where("n_shingles = 0").select(*columns, F.col("doc_id").alias("component_id"), F.lit(True).alias("kept"))
+    return described, grouped.unionAll(wordless)
+
+
+def near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
+    """Group documents linked, directly or through others, at ``percent`` of shared shingles or more.
+
+    Returns for every row of ``docs`` (``doc_id``, ``text``): ``doc_id``,
+    ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable, null if none has
+    one) and ``kept`` (true for one row of each group: the first with that id).
+    """
+    return _groups(docs.select("doc_id", "text"), percent)[1].drop("row_id")
 
 
 def drop_near_duplicates(docs: DataFrame, percent: int = 85) -> DataFrame:
-    """Keep one document of each group, with all its columns; rows without an id stay."""
-    gone = near_duplicates(docs, percent).where("not kept").select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti")
+    """Keep one row of each group, with all its columns; rows without words stay."""
+    rows, groups = _groups(docs, percent)
+    return rows.join(groups.where("not kept").select("row_id"), "row_id", "left_anti").select("doc.*")

@@ -43,6 +43,20 @@ def _corpus():
     return docs
 
 
+def test_rows_stand_for_their_text_not_their_id(spark):
+    """Made-up rows whose ids repeat or are null: no text of its own is lost, and one copy of each stays."""
+    a, b, c = (" ".join(f"{name}{i}" for i in range(60)) for name in "abc")
+    rows = [(1, a), (5, a), (5, b), (7, b), (7, b), (None, c), (None, c), (None, f"{c} end"), (None, None), (9, "")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted((str(r.doc_id), str(r.text)) for r in near_dedup.drop_near_duplicates(table).collect())
+    assert len(kept) == 5 and kept[:3] == [("1", a), ("5", b), ("9", "")]
+    assert kept[3] == ("None", "None") and kept[4][1].startswith(c)
+    groups = near_dedup.near_duplicates(table).collect()
+    assert sorted((str(r.doc_id), str(r.component_id), r.kept) for r in groups if r.n_shingles)[:5] == [
+        ("1", "1", True), ("5", "1", False), ("5", "5", True), ("7", "5", False), ("7", "5", False)
+    ]
+
+
 def test_groups_equal_brute_force(spark, monkeypatch):
     docs = _corpus()
     expected = _groups(docs, 85)
