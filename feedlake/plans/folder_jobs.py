@@ -22,7 +22,7 @@ from feedlake.operators import integrity as IC
 from feedlake.operators import monitoring as M
 from feedlake.operators import neighbours
 from feedlake.operators import series as S
-from feedlake.plans import clean_job
+from feedlake.plans import clean_job, collect_job, compact_job, forecast_job
 from feedlake.plans import ingest as I
 from feedlake.session import freeze, new_run_folder
 from feedlake.sources import landing as L
@@ -37,6 +37,9 @@ NAMED_SYSTEMS = ("harrowmere", "metroloop")
 # Landing time at which the interrupted-run job stops its first run.
 RESTART_CUTOFF = dt.datetime(2026, 3, 15, 12, 0, 0, tzinfo=UTC)
 
+# Start of the days that the forecasting job holds out.
+FORECAST_SPLIT = dt.datetime(2026, 3, 12, tzinfo=UTC)
+
 
 def _tables(spark: SparkSession, folder: str) -> TableFolder:
     return TableFolder(spark, folder)
@@ -358,6 +361,23 @@ def clean_status_job(spark: SparkSession, folder: str) -> DataFrame:
     return clean_job.clean_status(_tables(spark, folder).status(), new_run_folder(spark, "clean"))
 
 
+def collection_command(spark: SparkSession, folder: str) -> DataFrame:
+    """Collect every enabled system into a fresh lake; each system's outcome and the exit status."""
+    t = _tables(spark, folder)
+    return collect_job.collect_systems(spark, t.landing(), t.registry(), t.lake(new_run_folder(spark, "lake")))
+
+
+def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish a compacted copy of the stored tables; rows and files of each system and day."""
+    t = _tables(spark, folder)
+    return compact_job.compact_lake(spark, t.status_paths, t.info_paths, new_run_folder(spark, "compacted"))
+
+
+def forecast_station_bikes(spark: SparkSession, folder: str, split: dt.datetime = FORECAST_SPLIT) -> DataFrame:
+    """Bikes of each station an hour after each poll since ``split``, forecast from the days before it."""
+    return forecast_job.forecast_station_bikes(spark, _tables(spark, folder).status_lake(), split, new_run_folder(spark, "forecast-model"))
+
+
 def station_half_hour_series(spark: SparkSession, folder: str) -> DataFrame:
     return S.station_half_hour_series(_tables(spark, folder).status())
 
