@@ -4,9 +4,8 @@ A fingerprint is the set of a text's content-defined chunks, each as a digest an
 length.  Edits change only the chunks they touch, so the summed length of shared
 chunks, against the shorter text's, measures containment.
 
-Short texts have a second set, of finer chunks.  Two short texts are compared by those,
-all others by the chunks that every text has.  A text of only a few such chunks, under
-about 100 characters, may go unrecognised inside a long one.
+All texts are cut alike, so likeness does not depend on how long they are.  A passage of
+a few chunks, under about 60 characters, may go unrecognised inside a longer text.
 
 Null texts are empty; an empty text's fingerprint is empty, alike to other empty
 texts (1) and unlike all else (0).  Equal texts have equal fingerprints.
@@ -28,52 +27,38 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.chunks import cut
 
-#: Shortest, usual and longest chunk, in characters; texts under SHORT characters have finer ones too.
-CHUNK, FINE_CHUNK = (8, 32, 250), (2, 8, 60)
-SHORT = 600
+#: Shortest, usual and longest chunk, in characters.
+CHUNK = (4, 16, 120)
 
 Chunks = dict[int, int]
 
 
-def _chunks(text: str, sizes: tuple[int, int, int]) -> Chunks:
+def chunk_set(text: str) -> Chunks:
     """Digest and length of each distinct chunk."""
     found, at = {}, 0
-    for end in cut(text, *sizes):
+    for end in cut(text, *CHUNK):
         found[xxhash.xxh3_64_intdigest(text[at:end].encode("utf-8", "replace")) >> 32] = end - at
         at = end
     return found
 
 
-def chunk_set(text: str) -> tuple[Chunks, Chunks]:
-    """The text's chunks, and its finer ones (none if it is long)."""
-    return _chunks(text, CHUNK), _chunks(text, FINE_CHUNK) if len(text) < SHORT else {}
-
-
-def _packed(chunks: Chunks) -> str:
+def written(chunks: Chunks) -> str:
+    """The set as text: four bytes of digest and one of length for each chunk, in order, in base 64."""
     packed = np.sort(np.fromiter((digest << 8 | length for digest, length in chunks.items()), ">u8", len(chunks)))
     return base64.b64encode(packed.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 3:].tobytes()).decode()
 
 
-def written(chunks: tuple[Chunks, Chunks]) -> str:
-    """The sets as text: four bytes of digest and one of length for each chunk, in order, in base 64; finer chunks follow a full stop."""
-    return ".".join(_packed(part) for part in chunks if part)
-
-
-def read(fingerprint: str) -> tuple[Chunks, Chunks]:
-    parts = []
-    for part in fingerprint.partition(".")[::2]:
-        data = base64.b64decode(part)
-        parts.append({int.from_bytes(data[at : at + 4], "big"): data[at + 4] for at in range(0, len(data), 5)})
-    return parts[0], parts[1]
+def read(fingerprint: str) -> Chunks:
+    data = base64.b64decode(fingerprint)
+    return {int.from_bytes(data[at : at + 4], "big"): data[at + 4] for at in range(0, len(data), 5)}
 
 
-def containment(a: tuple[Chunks, Chunks], b: tuple[Chunks, Chunks]) -> float:
+def containment(a: Chunks, b: Chunks) -> float:
     """Share of the shorter text, by length, whose chunks the other has too."""
-    one, other = (a[1], b[1]) if a[1] and b[1] else (a[0], b[0])
-    if not one or not other:
-        return float(not one and not other)
-    both = sum(one[digest] for digest in one.keys() & other.keys())
-    return min(1.0, both / min(sum(one.values()), sum(other.values())))
+    if not a or not b:
+        return float(not a and not b)
+    both = sum(a[digest] for digest in a.keys() & b.keys())
+    return min(1.0, both / min(sum(a.values()), sum(b.values())))
 
 
 def with_following(docs: DataFrame, parts: int) -> DataFrame:

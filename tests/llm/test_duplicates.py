@@ -134,16 +134,16 @@ def test_fingerprints_survive_edits(spark):
     assert fingerprints.read(prose[0].fingerprint) == fingerprints.chunk_set(dict(docs)[prose[0].doc_id])
 
 
-def test_short_texts_inside_longer_ones():
+def test_likeness_does_not_jump_with_length():
     chance = random.Random(13)
-    likeness = {}
-    for around in (12, 1000):
-        found = []
-        for _ in range(100):
-            short = " ".join(chance.choices(WORDS, k=52))[:290]
-            rest = " ".join(chance.choices(WORDS, k=around))
-            found.append(fingerprints.containment(*map(fingerprints.chunk_set, (short, f"{short} {rest}"))))
-        likeness[around] = found
-    assert min(likeness[12]) > 0.8 and min(likeness[1000]) > 0.4
+    for short in (90, 150, 590):
+        likeness = []
+        for around in (4, 20, 1000):
+            found = []
+            for _ in range(100):
+                text = " ".join(chance.choices(WORDS, k=160))[:short]
+                found.append(fingerprints.containment(*map(fingerprints.chunk_set, (text, f"{text} {' '.join(chance.choices(WORDS, k=around))}"))))
+            likeness.append(sum(found) / 100)
+        assert min(likeness) > (0.7 if short == 90 else 0.8) and max(likeness) - min(likeness) < 0.1, (short, likeness)
     for text in ("", "ab", "a short text " * 9, "a longer text " * 99):
         assert fingerprints.read(fingerprints.written(fingerprints.chunk_set(text))) == fingerprints.chunk_set(text)

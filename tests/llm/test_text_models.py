@@ -182,7 +182,7 @@ def test_language(spark, pieces):
     parts = {"xa": ["ren", "tol", "mik", "sha"], "xb": ["ouv", "eli", "gna", "ré"]}
     text = lambda lang, k: " ".join("".join(chance.choices(parts[lang], k=3)) for _ in range(k))
     docs = [(i, text("xa" if i % 2 else "xb", 30), "xa" if i % 2 else "xb") for i in range(80)]
-    odd = [(100, None, "xa"), (101, "", None), (102, "12 -- 7", None), (103, "Привет", None), (104, text("xa", 5).upper() + "!!", None)]
+    odd = [(100, None, "xa"), (101, "", None), (102, "12 -- 7 ½ ² Ⅷ", None), (103, "Привет", None), (104, text("xa", 5).upper() + "!!", None)]
     table = spark.createDataFrame(docs + odd, "doc_id long, text string, lang string")
     found = {r.doc_id: r for r in language.identify(table, language.learn(table.where("doc_id < 60 or doc_id >= 100"), pieces)).collect()}
     assert all(found[i].lang_pred == lang for i, _, lang in docs) and found[104].lang_pred == "xa"
@@ -191,12 +191,15 @@ def test_language(spark, pieces):
     assert {r.lang_pred for r in unlabelled} == {"und"}
 
 
-def test_known_languages_keep_their_columns(spark, pieces):
-    rows = [(1, "ren tol mik", "xa", "mine"), (2, None, "xa", None), (3, "12 - 7", None, "x"), (4, "", None, "x"), (1, "ren tol mik", "xa", "mine")]
-    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, lang_pred string")
-    kept = language.keep_known(table, language.learn(table, pieces))
-    assert [tuple(r) for r in kept.collect()] == [rows[0], rows[4]]
-    assert language.keep_known(table, language.learn(table.limit(0), pieces)).count() == len(rows)
+def test_unlike_texts_go_and_others_keep_their_columns(spark, pieces):
+    chance = random.Random(9)
+    text = lambda: " ".join("".join(chance.choices(["ren", "tol", "mik", "sha"], k=3)) for _ in range(40))
+    taught = [(i, text(), "xa", "mine") for i in range(40)]
+    odd = [(50, None, "xa", None), (51, "12 - 7 ½", None, "x"), (52, "", None, "x"), (53, "Привет, как у вас дела сегодня?", None, None), (54, "qvz wyb pgg juqh wyyd cvf kpqx", None, "x")]
+    table = spark.createDataFrame(taught + odd + taught[:1], "doc_id long, text string, lang string, lang_pred string")
+    kept = language.keep_familiar(table, language.learn(table.where("doc_id < 50"), pieces))
+    assert sorted(map(tuple, kept.collect())) == sorted(taught + taught[:1])
+    assert language.keep_familiar(table, language.learn(table.limit(0), pieces)).count() == table.count()
 
 
 def test_forward_pass_sums_all_segmentations():
@@ -206,4 +209,11 @@ def test_forward_pass_sums_all_segmentations():
     def total(rest):
         return 1.0 if not rest else sum(p * total(rest[len(piece) :]) for piece, p in chance.items() if rest.startswith(piece))
 
-    assert np.isclose(np.exp(model.score(["abba"]))[0, 0], total("▁abba"))
+    assert np.isclose(np.exp(model.score(["abba"])[0])[0, 0], total("▁abba"))
+    # A run of 200 letters: sums by prefix, since its segmentations are too many to list.
+    word = "▁" + "abbabaab" * 25
+    sums = [1.0]
+    for end in range(1, len(word) + 1):
+        sums.append(sum(sums[end - len(piece)] * p for piece, p in chance.items() if end >= len(piece) and word[:end].endswith(piece)))
+    scores, letters = model.score([word[1:]])
+    assert np.isclose(scores[0, 0], np.log(sums[-1])) and letters[0] == 200
