@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedlake.llm import corpus_jobs, decontamination, language, near_dedup, packing, personal_data
-from feedlake.session import freeze
+from feedlake.session import freeze, new_run_folder, temporary_tables
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents but those without letters; a text in a language that no label teaches stays."""
+    """All documents in one of the languages that labels teach; those without letters and those unlike all of them go."""
     model = language.learn(docs, corpus_jobs.piece_model())
-    return language.keep_known(docs, model)
+    return language.keep_familiar(docs, model)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,7 +49,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES[:-1]:
-        docs = freeze(stage(spark, docs, sf_dir), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, sf_dir)
+    """Apply all stages to ``documents``; only the result's table stays in the workspace."""
+    result = new_run_folder(spark, "sequences")
+    with temporary_tables(spark):
+        docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+        for name, stage in STAGES[:-1]:
+            docs = freeze(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        STAGES[-1][1](spark, docs, sf_dir).write.parquet(result)
+    return spark.read.parquet(result)
