@@ -43,28 +43,38 @@ _BREAKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 _COUNTS = "lang string, w1 long, w2 long, w3 long, w4 long, w5 long, n long, before long, after long"
 
 
+class _Spelled(WordHashes):
+    """Hashes of words that also note each word when they compute its hash."""
+
+    def __init__(self):
+        super().__init__()
+        self.fresh: list[dict[str, int | str]] = []
+
+    def __missing__(self, word: bytes) -> int:
+        value = super().__missing__(word)
+        self.fresh.append({"word": value - (value >> 63 << 64), "text": word.decode()})
+        return value
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the words of each text, 0 after each piece, and the words not met before by this task."""
-    hashes, known = WordHashes(), set()
+    """Hashes of the words of each text, 0 after each piece, and the words not met lately by this task."""
+    hashes = _Spelled()
+    stop = np.uint64(hashes[b"."]).view(np.int64)
     for batch in batches:
         langs, encoded, fresh = [], [], []
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = (text.as_py() or "").encode().lower().translate(_BREAKS).replace(b".", b" . ").split() + [b"."]
-            values = hashes.of(words).view(np.int64).copy()
-            ends = np.fromiter((word == b"." for word in words), bool, len(words))
+            hashes.fresh = []
+            values = hashes.of(words).view(np.int64)
+            ends = values == stop
             values[ends] = 0
-            cuts = np.flatnonzero(ends) + 1
-            start = 0
+            cuts, start = np.flatnonzero(ends) + 1, 0
             while start < len(values):
                 end = int(cuts[min(np.searchsorted(cuts, start + ROW), len(cuts) - 1)])
-                new = {word: int(value) for word, value in zip(words[start:end], values[start:end]) if value and word not in known}
-                known.update(new)
                 langs.append(lang)
                 encoded.append(values[start:end])
-                fresh.append([{"word": value, "text": word.decode()} for word, value in new.items()])
+                fresh.append(hashes.fresh if not start else [])
                 start = end
-            if len(known) > 1_000_000:
-                known.clear()
         yield pa.RecordBatch.from_arrays(
             [pa.array(langs, pa.string()), pa.array(encoded, pa.list_(pa.int64())), pa.array(fresh, pa.list_(pa.struct([("word", pa.int64()), ("text", pa.string())])))],
             ["lang", "words", "fresh"],
