@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.llm.batches import in_slices
 from feedlake.llm.shingles import WordHashes
 from feedlake.session import freeze
 
@@ -37,7 +38,7 @@ SLICE = 256
 #: Bits of a word set: so many for each member, between these bounds (32 MB at most).
 BITS_EACH, LEAST_BITS, MOST_BITS = 32, 1 << 18, 1 << 28
 #: Word hashes in a row of the encoded corpus, if its pieces allow, and those counted at once.
-ROW, CHUNK = 100_000, 1_000_000
+ROW, CHUNK = 100_000, 500_000
 
 _BREAKS = bytes.maketrans(b"\t,;:!?\n\x0b\x0c\r", b" .........")
 _COUNTS = "lang string, w1 long, w2 long, w3 long, w4 long, w5 long, n long, before long, after long"
@@ -60,7 +61,7 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of the words of each text, 0 after each piece, and the words not met lately by this task."""
     hashes = _Spelled()
     stop = np.uint64(hashes[b"."]).view(np.int64)
-    for batch in batches:
+    for batch in in_slices(batches):
         langs, encoded, fresh = [], [], []
         for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
             words = (text.as_py() or "").encode().lower().translate(_BREAKS).replace(b".", b" . ").split() + [b"."]

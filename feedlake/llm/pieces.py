@@ -29,9 +29,11 @@ from itertools import chain
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from feedlake.llm.batches import in_slices
+
 SPACE = "▁"
 #: Parts up to this length are remembered, and so many of them or twice that; neither changes a result.
-REMEMBERED_LENGTH, REMEMBERED = 40, 400_000
+REMEMBERED_LENGTH, REMEMBERED = 40, 250_000
 
 
 def _runs(others: str) -> re.Pattern[str]:
@@ -164,7 +166,7 @@ def vocabulary(model_file: str) -> PieceVocabulary:
 
 def _encode(batches: Iterator[pa.RecordBatch], model_file: str) -> Iterator[pa.RecordBatch]:
     vocab = vocabulary(model_file)
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = [text or "" for text in batch.column(1).to_pylist()]
         ids = list(map(vocab.encode, texts))
         decoded = list(map(vocab.decode, ids))
