@@ -33,7 +33,7 @@ from feedlake.llm.batches import in_slices
 
 SPACE = "▁"
 #: Parts up to this length are remembered, and so many of them or twice that; neither changes a result.
-REMEMBERED_LENGTH, REMEMBERED = 40, 250_000
+REMEMBERED_LENGTH, REMEMBERED = 40, 800_000
 
 
 def _runs(others: str) -> re.Pattern[str]:
@@ -107,17 +107,18 @@ class PieceVocabulary:
 
     def _merge_short(self, symbols: str) -> list[str]:
         """Symbols left when no pair merges; the agenda is a list with the cost of each pair, read through at every step."""
-        costs, never = self.costs, float("inf")
+        cost, never = self.costs.get, float("inf")
         held = list(symbols)
-        agenda = [costs.get(a + b, never) for a, b in zip(held, symbols[1:])]
-        while agenda and (least := min(agenda)) < never:
+        agenda = [cost(symbols[i : i + 2], never) for i in range(len(held) - 1)]
+        agenda.append(never)
+        while (least := min(agenda)) < never:
             at = agenda.index(least)
-            held[at] += held.pop(at + 1)
+            held[at] = union = held[at] + held.pop(at + 1)
             del agenda[at]
-            if at < len(agenda):
-                agenda[at] = costs.get(held[at] + held[at + 1], never)
+            if at + 1 < len(held):
+                agenda[at] = cost(union + held[at + 1], never)
             if at:
-                agenda[at - 1] = costs.get(held[at - 1] + held[at], never)
+                agenda[at - 1] = cost(held[at - 1] + union, never)
         return held
 
     def _merge(self, symbols: str) -> list[str]:
@@ -143,8 +144,9 @@ class PieceVocabulary:
         return held
 
     def _ids(self, symbols: list[str]) -> Iterator[int]:
+        known = self.ids.get
         for symbol in filter(None, symbols):
-            if (found := self.ids.get(symbol)) is not None:
+            if (found := known(symbol)) is not None:
                 yield found
             elif self.bytes:
                 yield from map(self.bytes.__getitem__, symbol.encode())
