@@ -27,7 +27,7 @@ def _metres(lat: Column, lon: Column, other_lat: Column, other_lon: Column) -> C
 
 
 def station_neighbours(positions: DataFrame, metres: float = WALK_METRES) -> DataFrame:
-    """Both directions of every pair of stations of a system that are at most ``metres`` apart.
+    """Both directions of every pair of stations of a system that are at most ``metres`` apart, with their distance.
 
     Space is cut into cubes a little wider than that, so neighbours on the sphere lie in
     the same or touching cubes, also at the poles and across the 180th meridian.
@@ -38,8 +38,9 @@ def station_neighbours(positions: DataFrame, metres: float = WALK_METRES) -> Dat
     around = homes.select("system_key", F.col("station_id").alias("neighbour_id"), F.col("lat").alias("n_lat"), F.col("lon").alias("n_lon"), *CELL)
     for name in CELL:
         around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
-    near = _metres(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon")) <= metres
-    return homes.join(around, ["system_key", *CELL]).where(near & (F.col("station_id") != F.col("neighbour_id"))).select(*STATION, "neighbour_id")
+    apart = _metres(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
+    pairs = homes.join(around, ["system_key", *CELL]).where((apart <= metres) & (F.col("station_id") != F.col("neighbour_id")))
+    return pairs.select(*STATION, "neighbour_id", apart.alias("metres"))
 
 
 def empty_station_alternatives(status: DataFrame, information: DataFrame) -> DataFrame:

@@ -20,9 +20,9 @@ from feedlake.operators import discovery as Disc
 from feedlake.operators import documents as D
 from feedlake.operators import integrity as IC
 from feedlake.operators import monitoring as M
-from feedlake.operators import neighbours
+from feedlake.operators import as_of, neighbours
 from feedlake.operators import series as S
-from feedlake.plans import clean_job, collect_job, compact_job, forecast_job
+from feedlake.plans import availability_job, clean_job, collect_job, compact_job, forecast_job
 from feedlake.plans import ingest as I
 from feedlake.session import freeze, new_run_folder
 from feedlake.sources import landing as L
@@ -378,6 +378,11 @@ def forecast_station_bikes(spark: SparkSession, folder: str, split: dt.datetime
     return forecast_job.forecast_station_bikes(spark, _tables(spark, folder).status_lake(), split, new_run_folder(spark, "forecast-model"))
 
 
+def availability_sketches(spark: SparkSession, folder: str) -> DataFrame:
+    """Summarise each stored day into a fresh table; availability over every seven days from it."""
+    return availability_job.report_availability(spark, _tables(spark, folder).status_lake(), new_run_folder(spark, "availability"))
+
+
 def station_half_hour_series(spark: SparkSession, folder: str) -> DataFrame:
     return S.station_half_hour_series(_tables(spark, folder).status())
 
@@ -392,6 +397,16 @@ def empty_station_alternatives(spark: SparkSession, folder: str) -> DataFrame:
     return neighbours.empty_station_alternatives(t.status_lake(), t.information())
 
 
+def status_as_of_information(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return as_of.status_as_of_information(t.status_lake(), t.information())
+
+
+def station_capacity_audit(spark: SparkSession, folder: str) -> DataFrame:
+    t = _tables(spark, folder)
+    return as_of.station_capacity_audit(t.status_lake(), t.information())
+
+
 def verify_lake_against_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Compare every stored poll with its landed status document, for all registered systems."""
     t = _tables(spark, folder)

@@ -57,10 +57,15 @@ def temporary_tables(spark: SparkSession) -> Iterator[None]:
     finally:
         made = _made.get()
         _made.reset(outer)
-        jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
-        for path in made:
-            place = jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(conf).delete(place, True)
+        remove_made(spark, made)
+
+
+def remove_made(spark: SparkSession, paths: list[str]) -> None:
+    """Remove folders that the calling job wrote itself in this run."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for path in paths:
+        place = jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(conf).delete(place, True)
 
 
 def freeze(df: DataFrame, label: str = "stage") -> DataFrame:

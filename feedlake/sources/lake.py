@@ -26,7 +26,7 @@ REPORT_TABLE = "integrity_reports"
 PARTITION_COLUMNS = ["system", "date"]
 
 
-def _read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(path)
     except AnalysisException as err:
@@ -52,20 +52,20 @@ def read_status(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """
     frames = []
     for path in _as_paths(paths):
-        wide = _read_parquet(spark, path, schemas.STATUS_WIDE)
+        wide = read_parquet(spark, path, schemas.STATUS_WIDE)
         frames.append(wide.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.STATUS.fields]))
     return _union(frames)
 
 
 def read_information(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
-    frames = [_read_parquet(spark, p, schemas.INFO).select(schemas.INFO_COLUMNS) for p in _as_paths(paths)]
+    frames = [read_parquet(spark, p, schemas.INFO).select(schemas.INFO_COLUMNS) for p in _as_paths(paths)]
     return _union(frames)
 
 
 def read_log(spark: SparkSession, paths: str | Iterable[str]) -> DataFrame:
     """Ingest log rows with their partition ``date`` (UTC day of the poll)."""
     schema = StructType([*schemas.INGEST_LOG.fields, StructField("date", DateType())])
-    frames = [_read_parquet(spark, p, schema) for p in _as_paths(paths)]
+    frames = [read_parquet(spark, p, schema) for p in _as_paths(paths)]
     return _union(frames)
 
 

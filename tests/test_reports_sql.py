@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from feedlake.operators import analytics as AN
+from feedlake.operators import as_of
 from feedlake.operators import monitoring as M
 from feedlake.operators import neighbours as N
 from feedlake.operators import series as S
@@ -42,6 +43,8 @@ REPORTS = {
     "station_half_hour_series": (jobs.station_half_hour_series, S.STATION_HALF_HOUR_SERIES_SQL),
     "station_week_profile": (jobs.station_week_profile, S.STATION_WEEK_PROFILE_SQL),
     "empty_station_alternatives": (jobs.empty_station_alternatives, N.EMPTY_STATION_ALTERNATIVES_SQL),
+    "status_as_of_information": (jobs.status_as_of_information, as_of.STATUS_AS_OF_INFORMATION_SQL),
+    "station_capacity_audit": (jobs.station_capacity_audit, as_of.STATION_CAPACITY_AUDIT_SQL),
 }
 TABLES = ["bike_systems", "feed_landing", "status_lake", "status_lake_legacy", "info_lake"]
 
