@@ -1,12 +1,13 @@
 """Personal data in whole texts: fixed patterns, and a semi-Markov conditional random field.
 
 Patterns find e-mail addresses, IP addresses, payment cards (by their check digit) and
-phone numbers.  The random field adds what they miss, such as long account numbers
-and secret keys.  It scores whole candidate spans, not single words: dynamic
-programming over all ways to cut a stretch of text into entities of at most
-``LONGEST`` tokens and plain tokens chooses boundaries and kinds together.  Only words
-with a digit or an at sign can be part of an entity, so the stretches are short; all
-other text is plain by definition.
+phone numbers.  The random field adds what they miss, such as phone numbers without a
+country, account numbers, and secret keys where one is assigned.  It scores whole candidate
+spans, not single words: dynamic programming over all ways to cut a stretch of text into
+entities of at most ``LONGEST`` tokens and plain tokens chooses boundaries and kinds
+together.  Only words with a digit or an at sign can be part of an entity; all other text is
+plain by definition.  A table of numbers can be one stretch as long as its text: its spans
+are scored a block at a time, and some 20 bytes are kept of each token.
 
 The weights are fitted to generated examples (see ``examples``) by the gradient of the
 likelihood.  Null and empty texts have no spans.  Positions are code points, with an
@@ -17,8 +18,9 @@ from __future__ import annotations
 
 import random
 import re
+from array import array
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -30,6 +32,8 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 #: Kinds that the random field tells apart, in the order that spans are listed.
 KINDS = (*BASE_KINDS, "account", "secret")
 LONGEST = 16
+#: Tokens whose spans are scored at once.
+BLOCK = 2048
 
 Span = tuple[str, int, int]
 
@@ -100,8 +104,11 @@ def stretches(text: str) -> Iterator[tuple[int, int]]:
         yield start, end
 
 
-FEATURES = 20
+FEATURES = 26
 _NUMBERS = re.compile(r"[0-9 ().+-]+")
+_PHONE_GROUPS = re.compile(r"[0-9]{3}(?:\) ?|[ .-])[0-9]{3}[ .-][0-9]{4}")
+_PERSON_NUMBER = re.compile(r"[0-9]{3}-[0-9]{2}-[0-9]{4}")
+_DECIMAL = re.compile(r"[0-9]+\.[0-9]+")
 _KEY = re.compile(r"(?=[^\W_]*[0-9])(?=[^\W_]*[A-Za-z])[A-Za-z0-9]+")
 
 
@@ -114,14 +121,17 @@ def span_features(text: str, before: str) -> list[float]:
     address = "@" in text[1:-1] and bool(_DOMAIN.fullmatch(text, text.index("@")))
     four = text.count(".") == 3 and all(part.isdigit() and len(part) <= 3 and int(part) < 256 for part in text.split("."))
     whole = ends and text[-1].isalnum()
+    decimal = plain and bool(_DECIMAL.fullmatch(text))
+    long_number = plain and whole and 13 <= n <= 19 and not decimal
+    assigned = before.rstrip()[-1:] in ("=", ":", '"', "'")
     return [
         1.0,
         float(whole),
         float(address),
         float(address and text[0].isalnum() and text.count("@") == 1),
         float(four),
-        float(plain and whole and 13 <= n <= 19),
-        float(plain and whole and 13 <= n <= 19 and passes_luhn(_digits(text))),
+        float(long_number),
+        float(long_number and passes_luhn(_digits(text))),
         float(plain and whole and 9 <= n <= 15 and text[0] == "+"),
         float(plain and whole and 9 <= n <= 12 and "." not in text),
         float(plain and n < 9),
@@ -129,7 +139,13 @@ def span_features(text: str, before: str) -> list[float]:
         float(key and 16 <= len(text) < 32),
         float(key and len(text) >= 32),
         float(key and len(text) < 16),
-        float(before.endswith(("=", ":", '"', "'"))),
+        float(assigned),
+        float(key and len(text) >= 16 and assigned),
+        float(n == 10 and bool(_PHONE_GROUPS.fullmatch(text))),
+        float(n == 9 and bool(_PERSON_NUMBER.fullmatch(text))),
+        float(plain and n == 13 and text.startswith(("978", "979"))),
+        float(decimal),
+        float(before[-1:] == "." and before[:1].isdigit()),
         float(" " in text),
         float(text.isdigit()),
         float(before[-1:].isalnum() or before[-1:] in ("@", "+")),
@@ -138,44 +154,59 @@ def span_features(text: str, before: str) -> list[float]:
     ]
 
 
-def candidates(text: str, start: int, end: int) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token borders of a stretch, and its candidate spans (as border numbers) with their features.
+def token_borders(text: str, start: int, end: int) -> Sequence[int]:
+    borders = array("q", [start])
+    borders.extend(m.end() for m in _TOKEN.finditer(text, start, end))
+    return borders
+
+
+def candidates(text: str, borders: Sequence[int], first: int, last: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Candidate spans (as border numbers) that begin at the borders from ``first`` to before ``last``, with their features.
 
     A candidate begins and ends with a letter, digit or plus, and has a digit or an at sign.
     """
-    borders = [start, *(m.end() for m in _TOKEN.finditer(text, start, end))]
     spans, rows = [], []
-    for i in range(len(borders) - 1):
-        first = text[borders[i]]
-        if not (first.isalnum() or first == "+"):
+    for i in range(first, last):
+        if not (text[borders[i]].isalnum() or text[borders[i]] == "+"):
             continue
         for j in range(i + 1, min(i + LONGEST, len(borders) - 1) + 1):
             span = text[borders[i] : borders[j]]
             if span[-1].isalnum() and _MARKED.search(span):
                 spans.append((i, j))
                 rows.append(span_features(span, text[max(0, borders[i] - 2) : borders[i]]))
-    return borders, spans, np.array(rows).reshape(-1, FEATURES)
-
-
-def best_cut(n: int, spans: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int, int]]:
-    """Most likely entities (first border, last border, kind) among ``n`` tokens; plain tokens score 0."""
-    best, back = [0.0] * (n + 1), [None] * (n + 1)
-    ending: list[list[tuple[int, int, float]]] = [[] for _ in range(n + 1)]
-    for (i, j), kind, score in zip(spans, scores.argmax(1).tolist() if len(spans) else [], scores.max(1).tolist() if len(spans) else []):
-        if score > 0:
-            ending[j].append((i, kind, score))
-    for j in range(1, n + 1):
-        best[j] = best[j - 1]
-        for i, kind, score in ending[j]:
-            if best[i] + score > best[j]:
-                best[j], back[j] = best[i] + score, (i, kind)
+    return spans, np.array(rows).reshape(-1, FEATURES)
+
+
+def best_cut(text: str, borders: Sequence[int], weights: np.ndarray) -> list[tuple[int, int, int]]:
+    """Most likely entities (first border, last border, kind) of a stretch; plain tokens score 0.
+
+    Spans come in the order of their first border, so the best score up to there is settled
+    when they are weighed, and only their scores, lengths and kinds are kept.
+    """
+    n = len(borders) - 1
+    best, length, kind = array("d", bytes(8 * (n + 1))), bytearray(n + 1), bytearray(n + 1)
+
+    def settle(first: int, last: int) -> None:
+        for j in range(first, last):
+            if best[j - 1] >= best[j]:
+                best[j], length[j] = best[j - 1], 0
+
+    settled = 1
+    for first in range(0, n, BLOCK):
+        spans, features = candidates(text, borders, first, min(first + BLOCK, n))
+        scores = features @ weights
+        for row in np.flatnonzero((scores > 0).any(axis=1)).tolist():
+            i, j = spans[row]
+            settle(settled, i + 1)
+            settled, which = max(settled, i + 1), int(scores[row].argmax())
+            if best[i] + scores[row, which] > best[j]:
+                best[j], length[j], kind[j] = best[i] + scores[row, which], j - i, which
+    settle(settled, n + 1)
     found, j = [], n
     while j:
-        if back[j]:
-            found.append((back[j][0], j, back[j][1]))
-            j = back[j][0]
-        else:
-            j -= 1
+        if length[j]:
+            found.append((j - length[j], j, kind[j]))
+        j -= length[j] or 1
     return found[::-1]
 
 
@@ -185,12 +216,12 @@ def examples(n: int = 360, seed: int = 11) -> Iterator[tuple[str, list[Span]]]:
     digits = lambda k: "".join(chance.choices("0123456789", k=k))
     word = lambda: "".join(chance.choices("abcdefghilmnoprstu", k=chance.randint(2, 8)))
     key = lambda k: "a1" + "".join(chance.choices("0123456789abcdef", k=k - 2))
-    phone = lambda: chance.choice([f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(6)}", f"({digits(3)}) {digits(3)}-{digits(4)}"])
+    phone = lambda: chance.choice([f"+{digits(1)} ({digits(3)}) {digits(3)}-{digits(4)}", f"+{digits(2)} {digits(3)} {digits(6)}", f"({digits(3)}) {digits(3)}-{digits(4)}", f"{digits(3)}-{digits(3)}-{digits(4)}"])
     kinds = {
         "email": lambda: f"{word()}{chance.choice(['.', '_', ''])}{digits(2)}@{word()}{chance.choice(['', digits(1)])}.{word()}.com",
         "ip": lambda: ".".join(str(chance.randint(0, 255)) for _ in range(4)),
         "phone": lambda: phone().lstrip("("),
-        "account": lambda: chance.choice([digits(16), digits(14), " ".join(digits(4) for _ in range(4))]),
+        "account": lambda: chance.choice([digits(16), digits(14), " ".join(digits(4) for _ in range(4)), f"{digits(3)}-{digits(2)}-{digits(4)}"]),
         "secret": lambda: key(chance.choice([20, 32, 40, 64])),
     }
     others = [
@@ -200,13 +231,17 @@ def examples(n: int = 360, seed: int = 11) -> Iterator[tuple[str, list[Span]]]:
         lambda: f"{word()}{digits(2)}",
         lambda: f"{digits(2)}{word()[:2]} {digits(3)} {digits(2)}",
         lambda: digits(chance.randint(24, 40)),
+        lambda: f"{digits(1)}.{digits(chance.randint(8, 20))}",
+        lambda: chance.choice([f"978{digits(10)}", f"978-{digits(1)}-{digits(2)}-{digits(6)}-{digits(1)}", f"979-{digits(2)}-{digits(4)}-{digits(3)}-{digits(1)}"]),
+        lambda: key(chance.choice([16, 20, 32, 40, 64])),
+        lambda: "-".join([word().upper() + digits(2), digits(4), key(4)]),
     ]
     for _ in range(n):
         text, spans = word() + " ", []
         for _ in range(chance.randint(1, 3)):
             kind = chance.choice([*kinds, None, None])
             what = kinds[kind]() if kind else chance.choice(others)()
-            text += chance.choice(["", "", f'{word()} = "']) if kind == "secret" else ""
+            text += chance.choice([f'{word()} = "', f"{word()}=", f"{word()}: "]) if kind == "secret" else ""
             if kind == "account" and passes_luhn(_digits(what)):
                 kind = "card"
             if kind:
@@ -226,7 +261,8 @@ def fitted_weights(rounds: int = 60) -> np.ndarray:
     cases = []
     for text, gold in examples():
         for start, end in stretches(text):
-            borders, spans, features = candidates(text, start, end)
+            borders = token_borders(text, start, end)
+            spans, features = candidates(text, borders, 0, len(borders) - 1)
             right = np.zeros((len(spans), len(KINDS)))
             for row, (i, j) in enumerate(spans):
                 for kind, a, b in gold:
@@ -267,8 +303,8 @@ def personal_spans(text: str, weights: np.ndarray) -> tuple[list[Span], list[Spa
             begins.append(start)
             ends.append(end)
     for start, end in stretches(text):
-        borders, spans, features = candidates(text, start, end)
-        for i, j, kind in best_cut(len(borders) - 1, spans, features @ weights):
+        borders = token_borders(text, start, end)
+        for i, j, kind in best_cut(text, borders, weights):
             last = bisect_left(begins, borders[j]) - 1
             if last < 0 or ends[last] <= borders[i]:
                 added.append((KINDS[kind], borders[i], borders[j]))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -78,6 +79,62 @@ def test_personal_data(spark):
     }
 
 
+# Invented numbers and keys, none made by the generator that the weights are fitted to.
+MARKED = [
+    ("call 555-123-4567 today", [("phone", "555-123-4567")]),
+    ("Her number is 078-05-1120.", [("account", "078-05-1120")]),
+    ("token=a1b2c3d4e5f6a7b8c9d0", [("secret", "a1b2c3d4e5f6a7b8c9d0")]),
+    ("account 4000 1234 5678 9010 ok", [("account", "4000 1234 5678 9010")]),
+    ("ISBN 978-3-16-148410-0 or 9783161484100", []),
+    ("pi is 3.14159265358979 and e 2.718281828459045", []),
+    ("commit 9f86d081884c7d659a2feaa0c55ad015a3bf4f1b fixed part XK220-4410-a1b2", []),
+    ("in 2024-05-17 at 10:45, 3 of 15 took 12.5 km", []),
+]
+
+
+@pytest.mark.parametrize("text, spans", MARKED)
+def test_learned_spans(text, spans):
+    found = personal_data.personal_spans(text, personal_data.fitted_weights())[1]
+    assert [(kind, text[start:end]) for kind, start, end in found] == spans
+
+
+def _every_cut(spans, n, start=0):
+    """Scores and entities of every way to cut the tokens from ``start`` on."""
+    if start == n:
+        yield 0.0, []
+        return
+    for score, found in _every_cut(spans, n, start + 1):
+        yield score, found
+    for (i, j), kinds in spans.items():
+        if i == start:
+            for score, found in _every_cut(spans, n, j):
+                yield score + max(kinds), [(i, j, kinds.index(max(kinds))), *found]
+
+
+def test_best_cut_beats_every_other(monkeypatch):
+    chance = random.Random(2)
+    for block in (1, 3, 2048):
+        monkeypatch.setattr(personal_data, "BLOCK", block)
+        for _ in range(15):
+            text = "".join(chance.choices("1a .+", k=9))
+            weights = np.array([[chance.gauss(0, 1) for _ in personal_data.KINDS] for _ in range(personal_data.FEATURES)])
+            borders = personal_data.token_borders(text, 0, len(text))
+            spans, features = personal_data.candidates(text, borders, 0, len(borders) - 1)
+            scores = dict(zip(spans, (features @ weights).tolist()))
+            best = max(_every_cut(scores, len(borders) - 1), key=lambda cut: cut[0])[1]
+            assert personal_data.best_cut(text, borders, weights) == best
+
+
+def test_a_table_of_numbers_needs_little_memory():
+    text = " ".join(f"{n} {n * 7 % 1000}.5" for n in range(8000))
+    weights = personal_data.fitted_weights()
+    tracemalloc.start()
+    personal_data.personal_spans(text, weights)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30_000_000
+
+
 def test_patterns_equal_plain_expressions():
     chance = random.Random(4)
     email, phone = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
