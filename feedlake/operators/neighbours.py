@@ -30,7 +30,8 @@ def station_neighbours(positions: DataFrame, metres: float = WALK_METRES) -> Dat
     """Both directions of every pair of stations of a system that are at most ``metres`` apart, with their distance.
 
     Space is cut into cubes a little wider than that, so neighbours on the sphere lie in
-    the same or touching cubes, also at the poles and across the 180th meridian.
+    the same or touching cubes, also at the poles and across the 180th meridian.  The cubes
+    around all stations are far larger than the stations, so they are never broadcast.
     """
     lat, lon, side = F.radians("lat"), F.radians("lon"), metres * 1.01
     axes = zip(CELL, (F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)))
@@ -39,7 +40,7 @@ def station_neighbours(positions: DataFrame, metres: float = WALK_METRES) -> Dat
     for name in CELL:
         around = around.withColumn(name, F.explode(F.sequence(F.col(name) - 1, F.col(name) + 1)))
     apart = _metres(F.col("lat"), F.col("lon"), F.col("n_lat"), F.col("n_lon"))
-    pairs = homes.join(around, ["system_key", *CELL]).where((apart <= metres) & (F.col("station_id") != F.col("neighbour_id")))
+    pairs = homes.join(around.hint("merge"), ["system_key", *CELL]).where((apart <= metres) & (F.col("station_id") != F.col("neighbour_id")))
     return pairs.select(*STATION, "neighbour_id", apart.alias("metres"))
 
 

@@ -77,5 +77,13 @@ def test_crowded_places(spark):
     assert max(row[3] for row in found) > 2
 
 
+def test_no_table_of_stations_is_broadcast(spark):
+    links = identity.station_identity_links(spark.createDataFrame(_copies("a", "id0", [0], 50.0, 8.0), SCHEMA))
+    near = identity.station_neighbours(spark.createDataFrame([("a", "id0", 50.0, 8.0)], "system_key string, station_id string, lat double, lon double"))
+    for frame in (links, near):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_no_rows(spark):
     assert _links(spark, []) == []
