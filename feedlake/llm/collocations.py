@@ -10,10 +10,12 @@ first word: rare first words promise most and are expanded first, in slices of c
 Once a language has its full number of surviving phrases and no first word left could
 give one that scores as well as the last of these, ties included, it is settled.
 
-A slice costs one pass over the corpus for each phrase length and one for the counts of
-the phrases' later parts.  Passes read a written table of word hashes.  Each tests phrases
-against sets of fixed size (``WordSet``) before it counts them: a false member costs
-counting and changes no result, so nothing that grows with the corpus is broadcast.
+A slice costs two passes over the corpus for each phrase length and one for the counts of
+the phrases' later parts.  Most phrases are rare: the first pass counts one number for each,
+so that only the frequent ones are then counted word by word.  Passes read a written table
+of word hashes.  Each tests phrases against sets of fixed size (``WordSet``) before it counts
+them: a false member costs counting and changes no result, so nothing that grows with the
+corpus is broadcast.
 """
 
 from __future__ import annotations
@@ -86,16 +88,19 @@ def _turned(value: Column, at: int) -> Column:
     return value if not at else F.shiftleft(value, 13 * at).bitwiseOR(F.shiftrightunsigned(value, 64 - 13 * at))
 
 
+def _keys(phrases: DataFrame) -> DataFrame:
+    """One number for each phrase, made of all its words."""
+    return phrases.select(reduce(lambda a, b: a.bitwiseXOR(b), (_turned(F.col(word), i) for i, word in enumerate(WORDS))).alias("key"))
+
+
 class WordSet:
-    """A set of phrases of fixed size in memory; it may also accept a few that are not in it."""
+    """A set of phrases, given by their ``key``, of fixed size in memory; it may also accept a few that are not in it."""
 
-    def __init__(self, phrases: DataFrame):
-        wanted = BITS_EACH * phrases.count()
+    def __init__(self, keys: DataFrame):
+        wanted = BITS_EACH * keys.count()
         self.size = min(MOST_BITS, max(LEAST_BITS, 1 << (wanted - 1).bit_length() if wanted else 0))
-        key = reduce(lambda a, b: a.bitwiseXOR(b), (_turned(F.col(word), i) for i, word in enumerate(WORDS)))
-        bit = key.bitwiseAND(F.lit(self.size - 1))
         rows = (
-            phrases.select(bit.alias("bit"))
+            keys.select(F.col("key").bitwiseAND(F.lit(self.size - 1)).alias("bit"))
             .groupBy(F.shiftright("bit", 6).alias("at"))
             .agg(F.expr("bit_or(shiftleft(1L, cast(bit & 63 as int)))").alias("bits"))
             .toArrow()
@@ -108,8 +113,10 @@ class WordSet:
         return (self.bits[bit >> 6] >> (bit & 63) & 1).astype(bool)
 
 
-def _tally(words: np.ndarray, lengths: range, heads: WordSet | None, lasts: WordSet | None, wanted: WordSet | None) -> Iterator[list[np.ndarray]]:
-    """Count phrases of some lengths: those grown from ``heads`` by one of ``lasts``, or those in ``wanted``."""
+def _places(
+    words: np.ndarray, lengths: range, heads: WordSet | None = None, lasts: WordSet | None = None, wanted: WordSet | None = None
+) -> Iterator[tuple[np.ndarray, int, np.ndarray]]:
+    """Places, length and keys of the phrases of some lengths: those grown from ``heads`` by one of ``lasts``, or those in ``wanted``."""
     unsigned = words.view(np.uint64)
     keys, inside = words.copy(), words != 0
     common = lasts.holds(words) if lasts else None
@@ -125,7 +132,7 @@ def _tally(words: np.ndarray, lengths: range, heads: WordSet | None, lasts: Word
             if heads:
                 at = at[heads.holds(keys[at])]
             if len(at):
-                yield _grouped(words, at, length, grown[at])
+                yield at, length, grown[at]
         keys = grown
 
 
@@ -143,17 +150,42 @@ def _grouped(words: np.ndarray, at: np.ndarray, length: int, keys: np.ndarray) -
     return [*(c[starts] for c in columns), *none, np.diff(np.append(starts, len(at))), shared(before), shared(after)]
 
 
-def _count(corpus: DataFrame, lengths: range, **sets: WordSet) -> DataFrame:
-    """Exact counts of the phrases that ``_tally`` chooses, with the neighbours that all their occurrences share."""
+def _frequent(corpus: DataFrame, length: int, least: int, **sets: WordSet) -> WordSet:
+    """All phrases that ``_places`` chooses and that occur ``least`` times in all languages together."""
     held = corpus.sparkSession.sparkContext.broadcast(sets)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[np.ndarray] = []
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for _, _, keys in _places(np.concatenate(waiting), range(length, length + 1), **held.value):
+                yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(keys, return_counts=True))], ["key", "n"])
+            waiting.clear()
+
+        for batch in batches:
+            for words in batch.column(0):
+                waiting.append(words.values.to_numpy())
+                if sum(map(len, waiting)) >= CHUNK:
+                    yield from counted()
+        if waiting:
+            yield from counted()
+
+    counts = corpus.select("words").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return WordSet(freeze(counts.where(F.col("n") >= least).select("key"), "frequent"))
+
+
+def _count(corpus: DataFrame, lengths: range, wanted: WordSet) -> DataFrame:
+    """Exact counts of the phrases in ``wanted``, with the neighbours that all their occurrences share."""
+    held = corpus.sparkSession.sparkContext.broadcast(wanted)
     names = ["lang", *WORDS, "n", "before", "after"]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        given = {name: held.value.get(name) for name in ("heads", "lasts", "wanted")}
         waiting: dict[str, list[np.ndarray]] = {}
 
         def counted(lang: str) -> Iterator[pa.RecordBatch]:
-            for columns in _tally(np.concatenate(waiting.pop(lang)), lengths, **given):
+            words = np.concatenate(waiting.pop(lang))
+            for found in _places(words, lengths, wanted=held.value):
+                columns = _grouped(words, *found)
                 yield pa.RecordBatch.from_arrays([pa.array([lang] * len(columns[0]), pa.string()), *map(pa.array, columns)], names)
 
         for batch in batches:
@@ -210,7 +242,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     words = freeze(words.withColumns(none), "words")
     totals = freeze(words.groupBy("lang").agg(F.sum("n").alias("total")), "totals")
     words = words.where(F.col("n") >= least)
-    lasts = WordSet(words)
+    lasts = WordSet(_keys(words))
     ahead, found, reached = words.join(totals, "lang").withColumn("bound", F.expr("cast(total as decimal(19)) * 1000 div n")), [], 0
     while True:
         if found:  # the score that a phrase must reach in each language that has its full number
@@ -226,7 +258,8 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
         level, grown = freeze(open_words.where(F.col("n") <= reached).select(*KEY, "n"), "phrases"), []
         firsts = level.select("lang", "w1")
         for length in range(2, LONGEST + 1):
-            longer = _count(corpus, range(length, length + 1), heads=WordSet(level), lasts=lasts).where(F.col("n") >= least)
+            frequent = _frequent(corpus, length, least, heads=WordSet(_keys(level)), lasts=lasts)
+            longer = _count(corpus, range(length, length + 1), wanted=frequent).where(F.col("n") >= least)
             level = freeze(longer.join(firsts, ["lang", "w1"], "left_semi").select(longer.columns), "phrases")  # without false members
             if level.isEmpty():
                 break
@@ -237,7 +270,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
         held = (F.col("length") < LONGEST) & ((F.col("before") != 0) | (F.col("after") != 0))
         free = phrases.where(~held).drop("before", "after")
         rests = _cuts(free).where(F.col("length") - F.col("cut") > 1).select("lang", "rest.*").distinct()
-        later = freeze(_count(corpus, range(2, LONGEST), wanted=WordSet(freeze(rests, "rests"))).select(*KEY, "n"), "rests")
+        later = freeze(_count(corpus, range(2, LONGEST), wanted=WordSet(_keys(freeze(rests, "rests")))).select(*KEY, "n"), "rests")
         counts = reduce(DataFrame.unionAll, [words.select(*KEY, "n"), phrases.select(*KEY, "n"), later]).distinct()
         found.append(freeze(_scored(free, counts, totals), "scored"))
     if not found:

@@ -69,6 +69,15 @@ def test_settled_languages_stop_early(spark, monkeypatch):
     assert len(passes) <= 3
 
 
+def test_rare_phrases_are_not_counted_word_by_word(spark):
+    corpus = spark.createDataFrame([("en", [1, 2, 0] * 3 + [3, 4, 0]), ("de", [1, 2, 0] * 2)], "lang string, words array<long>")
+    words = collocations._keys(spark.createDataFrame([(n, 0, 0, 0, 0) for n in range(1, 5)], "w1 long, w2 long, w3 long, w4 long, w5 long"))
+    known = collocations.WordSet(words)
+    frequent = collocations._frequent(corpus, 2, 5, heads=known, lasts=known)
+    counted = collocations._count(corpus, range(2, 3), frequent).collect()
+    assert {(row.lang, row.w1, row.w2, row.n) for row in counted} == {("en", 1, 2, 3), ("de", 1, 2, 2)}
+
+
 def test_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).collect() == []
