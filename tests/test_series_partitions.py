@@ -13,6 +13,7 @@ from .conftest import ts
 
 REPORTS = {
     "station_week_profile": lambda status, registry: series.station_week_profile(status, registry),
+    "station_outage_periods": lambda status, registry: analytics.station_outage_periods(status),
 }
 
 
