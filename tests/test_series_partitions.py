@@ -15,6 +15,7 @@ REPORTS = {
     "station_week_profile": lambda status, registry: series.station_week_profile(status, registry),
     "station_outage_periods": lambda status, registry: analytics.station_outage_periods(status),
     "station_flow_estimate": lambda status, registry: analytics.station_flow_estimate(status),
+    "station_half_hour_series": lambda status, registry: series.station_half_hour_series(status),
 }
 
 
