@@ -16,6 +16,7 @@ REPORTS = {
     "station_outage_periods": lambda status, registry: analytics.station_outage_periods(status),
     "station_flow_estimate": lambda status, registry: analytics.station_flow_estimate(status),
     "station_half_hour_series": lambda status, registry: series.station_half_hour_series(status),
+    "daily_station_availability": lambda status, registry: analytics.daily_station_availability(status),
 }
 
 
