@@ -99,9 +99,10 @@ def plan_polls(
 ) -> DataFrame:
     """Log rows plus the decisions behind them, one row per poll.
 
-    The poll table and the document verdicts are small (one row per poll or
-    document) and each feeds several later steps, so both are checkpointed:
-    the landing log is parsed once and the plans stay short.
+    The poll table, the document verdicts and the status decisions are small (one
+    row per poll or document) and each feeds several later steps, so all are
+    checkpointed: the landing log is parsed once, the stored status is searched
+    once, and the plans stay short.
     """
     matched = freeze(matched_polls(records, registry, selected), "polls")
     verdicts = freeze(
@@ -110,7 +111,7 @@ def plan_polls(
     )
     status_verdicts = verdicts.where(F.col("kind") == D.STATUS)
     info_verdicts = verdicts.where(F.col("kind") == D.INFORMATION)
-    status = A.admit_new_status(matched, status_verdicts, stored_status, log, arrival_order, owned_status)
+    status = freeze(A.admit_new_status(matched, status_verdicts, stored_status, log, arrival_order, owned_status), "status-decisions")
     info = A.admit_daily_information(matched, status, info_verdicts, stored_information, log, arrival_order, owned_information)
 
     status_side = status.select(

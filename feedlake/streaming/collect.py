@@ -77,10 +77,15 @@ def final_log(spark: SparkSession, lake: K.Lake) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(newest)).where(F.col("rank") == 1).select(schemas.LOG_COLUMNS)
 
 
-def _new_only(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Rows of polls that have no rows in ``existing`` yet (matched on system, day and poll time)."""
-    have = existing.select(F.col("system").alias("system_key"), "date", "snapshot_ts").distinct()
-    return rows.withColumn("date", F.to_date("snapshot_ts")).join(have, ["system_key", "date", "snapshot_ts"], "left_anti").drop("date")
+def _new_only(polls: DataFrame, existing: DataFrame) -> I.IngestPlan:
+    """The polls that have no rows in ``existing`` yet (matched on system, day and poll time).
+
+    Polls are left out before their documents are read: joining the unnested rows would deal
+    each system and day to all tasks, and every task would write a file of its own there.
+    """
+    have = existing.select("system", "date", "snapshot_ts").distinct()
+    dated = polls.withColumn("date", F.to_date("snapshot_ts"))
+    return I.IngestPlan(dated.join(have, ["system", "date", "snapshot_ts"], "left_anti").drop("date"))
 
 
 def process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registry: DataFrame, lake: K.Lake) -> None:
@@ -101,7 +106,8 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
     fresh = arrived.join(seen.select("landing_seq"), "landing_seq", "left_anti")
     fresh.withColumn("date", F.to_date("snapshot_ts")).write.mode("append").partitionBy("date").parquet(records_path(lake))
 
-    records = _read_records(spark, lake).where(on_days).join(touched, POLL, "left_semi").drop("date")
+    # Later steps read the records of these polls only, not all that were ever seen.
+    records = freeze(_read_records(spark, lake).where(on_days).join(touched, POLL, "left_semi").drop("date"), "records")
     touched_days = touched.select("system_key", F.to_date("snapshot_ts").alias("date"))
     # What this stream wrote has an owner; archived tables count as stored for all.
     own_status, own_info = K.read_status(spark, lake.status_path), K.read_information(spark, lake.info_path)
@@ -119,12 +125,10 @@ def _process_batch(spark: SparkSession, batch: DataFrame, batch_id: int, registr
     )
     plan = I.IngestPlan(freeze(polls))
 
-    status = D.status_rows(I.document_rows(records, plan.status_writes(), D.STATUS)).drop("landing_seq", "pos")
-    K.append_status(_new_only(status, A.prune_to_days(K.read_status(spark, lake.status_path), touched_days)), lake.status_path)
-    info = D.information_rows(I.document_rows(records, plan.info_writes(), D.INFORMATION)).drop("landing_seq", "pos")
-    K.append_information(
-        _new_only(info, A.prune_to_days(K.read_information(spark, lake.info_path), touched_days)), lake.info_path
-    )
+    new_status = _new_only(plan.polls, A.prune_to_days(own_status, touched_days)).status_writes()
+    K.append_status(D.status_rows(I.document_rows(records, new_status, D.STATUS)).drop("landing_seq", "pos"), lake.status_path)
+    new_info = _new_only(plan.polls, A.prune_to_days(own_info, touched_days)).info_writes()
+    K.append_information(D.information_rows(I.document_rows(records, new_info, D.INFORMATION)).drop("landing_seq", "pos"), lake.info_path)
     K.append_log(plan.polls.select(*schemas.LOG_COLUMNS, *ARRIVALS).withColumn("batch_id", F.lit(batch_id).cast("bigint")), stream_log_path(lake))
 
 

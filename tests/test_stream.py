@@ -89,3 +89,21 @@ def test_restart_resumes_from_checkpoint(spark, tmp_path):
 def _whole(landing, folder):
     _land(landing, folder, 55)
     return folder
+
+
+def test_a_micro_batch_writes_one_file_per_system_and_day(spark, tmp_path):
+    """Made-up polls; neither the join with stored polls nor small tables may hide how rows are dealt."""
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in plain}
+    lake = K.Lake(str(tmp_path / "lake"))
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        for batch_id, hour in enumerate(["00", "01"]):
+            polls = [_poll(100 * batch_id + 10 * n, "a", f"2026-01-01 {hour}:0{n}:00", stamp=1000 * batch_id + n + 1) for n in range(6)]
+            collect.process_batch(spark, landing_rows(spark, sum(polls, [])), batch_id, _registry(spark), lake)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert K.read_status(spark, lake.status_path).count() == 12
+    assert len(list((tmp_path / "lake").glob("station_status/system=a/date=2026-01-01/*.parquet"))) == 2
