@@ -28,3 +28,8 @@ def test_tasks_follow_the_rows(spark, monkeypatch, name):
     report = REPORTS[name](spark.createDataFrame(polls, columns), spark.createDataFrame([], schemas.REGISTRY))
     plan = report._jdf.queryExecution().executedPlan().toString()
     assert re.search(r"hashpartitioning\(system_key#\d+, station_id#\d+, 13\), REPARTITION_BY_NUM", plan)
+
+
+def test_latest_status_compares_only_rows_of_the_newest_poll(spark):
+    plan = analytics.latest_station_status(spark.createDataFrame([], schemas.STATUS))._jdf.queryExecution().analyzed().toString()
+    assert "max(snapshot_ts#" in plan
