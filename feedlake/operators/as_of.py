@@ -14,16 +14,16 @@ from operator import and_
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedlake.operators.analytics import STATION, by_station
+from feedlake.operators.analytics import STATION, task_count
 
 #: Columns of the station information that polls are given.
 DESCRIPTION = ["name", "lat", "lon", "capacity", "region_id", "station_type"]
 
 
-def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str = "snapshot_ts") -> DataFrame:
+def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], partitions: int, time: str = "snapshot_ts") -> DataFrame:
     """Add to each of ``rows`` the further columns of its newest version at its ``time``; NULL if there is none.
 
-    ``versions`` has one row per key and time.  A version counts from its own time on.  Rows
+    The rows are ordered in ``partitions`` tasks.  ``versions`` has one row per key and time.  A version counts from its own time on.  Rows
     without a key have no version; they stay where they are instead of meeting in one task.
     """
     further = [name for name in versions.columns if name not in (*keys, time)]
@@ -32,7 +32,7 @@ def as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str =
         versions.where(keyed).select(*keys, time, F.struct(*further).alias("version")), allowMissingColumns=True
     )
     past = Window.partitionBy(*keys).orderBy(time, F.col("row").isNotNull()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    dated = line.withColumn("version", F.last("version", ignorenulls=True).over(past)).where(F.col("row").isNotNull())
+    dated = line.repartition(partitions, *keys).withColumn("version", F.last("version", ignorenulls=True).over(past)).where(F.col("row").isNotNull())
     return dated.select("row.*", "version.*").unionByName(rows.where(~keyed), allowMissingColumns=True)
 
 
@@ -45,7 +45,7 @@ def station_versions(information: DataFrame, columns: Sequence[str]) -> DataFram
 def status_as_of_information(status: DataFrame, information: DataFrame) -> DataFrame:
     """Every stored status row with its station's description at the time of the poll."""
     rows = status.select(*STATION, "snapshot_ts", "num_bikes_available", "num_docks_available")
-    return as_of(rows, station_versions(information, DESCRIPTION), STATION)
+    return as_of(rows, station_versions(information, DESCRIPTION), STATION, task_count(status))
 
 
 STATUS_AS_OF_INFORMATION_SQL = """
@@ -69,8 +69,10 @@ def station_capacity_audit(status: DataFrame, information: DataFrame) -> DataFra
     """
     disabled = lambda name: F.coalesce(F.col(name).cast("bigint"), F.lit(0))
     size = F.col("num_bikes_available").cast("bigint") + F.col("num_docks_available") + disabled("num_bikes_disabled") + disabled("num_docks_disabled")
-    polls = by_station(status).groupBy(*STATION, "snapshot_ts").agg(F.max(size).alias("size")).where(F.col("size").isNotNull())
-    sizes = as_of(polls, station_versions(information, ["capacity"]), STATION).groupBy(*STATION, "size").agg(
+    partitions = task_count(status)
+    stations = status.where(F.col("station_id").isNotNull()).repartition(partitions, *STATION)
+    polls = stations.groupBy(*STATION, "snapshot_ts").agg(F.max(size).alias("size")).where(F.col("size").isNotNull())
+    sizes = as_of(polls, station_versions(information, ["capacity"]), STATION, partitions).groupBy(*STATION, "size").agg(
         F.count("*").alias("polls"),
         F.count_if(F.col("capacity").isNull()).alias("unknown_polls"),
         F.count_if(F.col("capacity") == F.col("size")).alias("equal_polls"),

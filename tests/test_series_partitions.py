@@ -7,7 +7,7 @@ import re
 import pytest
 
 from feedlake import schemas
-from feedlake.operators import analytics, series
+from feedlake.operators import analytics, as_of, series
 
 from .conftest import ts
 
@@ -33,3 +33,18 @@ def test_tasks_follow_the_rows(spark, monkeypatch, name):
 def test_latest_status_compares_only_rows_of_the_newest_poll(spark):
     plan = analytics.latest_station_status(spark.createDataFrame([], schemas.STATUS))._jdf.queryExecution().analyzed().toString()
     assert "max(snapshot_ts#" in plan
+
+
+def test_grouping_tasks_follow_the_rows(spark, monkeypatch):
+    """Also where nearly every row is a group of its own, and where polls are ordered with versions."""
+    monkeypatch.setattr(analytics, "TASK_ROWS", 10)
+    polls = [("a", f"s{n % 7}", ts(f"2026-03-01 10:00:{n % 60:02}"), n, "a", ts("2026-03-01 00:00:00").date(), n % 5, n % 3) for n in range(125)]
+    columns = "system_key string, station_id string, snapshot_ts timestamp, feed_last_updated bigint, system string, date date, num_bikes_available int, num_docks_available int"
+    further = "num_ebikes_available int, num_bikes_disabled int, num_docks_disabled int, is_renting boolean"
+    status = spark.createDataFrame([(*poll, None, None, None, True) for poll in polls], f"{columns}, {further}")
+    reports = {
+        "capacity": as_of.station_capacity_audit(status, spark.createDataFrame([], schemas.INFO)),
+    }
+    for name, report in reports.items():
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r", 13\), REPARTITION_BY_NUM", plan), name
