@@ -5,8 +5,8 @@ feed_last_updated)`` group is stored twice; no row lacks a station id; the
 newest snapshot is at most two hours old; some system reports.  Errors block
 a report, warnings never do.
 
-Plan shape: one scan and one aggregation.  Rows are grouped once by the grain
-(partial aggregation on the map side), and all five values come from a
+Plan shape: one scan and one aggregation.  Rows are grouped once by the grain,
+in as many tasks as there are rows for, and all five values come from a
 second, global aggregate over those groups; at most five rows reach the
 driver.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedlake import schemas
+from feedlake.operators.analytics import task_count
 
 ERROR = "error"
 WARN = "warn"
@@ -49,7 +50,8 @@ def _as_of(as_of: dt.datetime | Column) -> Column:
 
 def check_values(status: DataFrame, as_of: dt.datetime | Column) -> DataFrame:
     """One row with the five observed values, from one pass over ``status``."""
-    groups = status.groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("n"), F.max("snapshot_ts").alias("newest"))
+    # Nearly every row is a group of its own: grouping before the shuffle would only fill the memory of the scan's tasks.
+    groups = status.repartition(task_count(status), *GRAIN).groupBy(*GRAIN).agg(F.count(F.lit(1)).alias("n"), F.max("snapshot_ts").alias("newest"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("status_not_empty"),
         F.count_if(F.col("n") > 1).cast("bigint").alias("status_grain_unique"),

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from feedlake import schemas
-from feedlake.operators import analytics, as_of, series
+from feedlake.operators import analytics, as_of, integrity, series
 
 from .conftest import ts
 
@@ -43,6 +43,7 @@ def test_grouping_tasks_follow_the_rows(spark, monkeypatch):
     further = "num_ebikes_available int, num_bikes_disabled int, num_docks_disabled int, is_renting boolean"
     status = spark.createDataFrame([(*poll, None, None, None, True) for poll in polls], f"{columns}, {further}")
     reports = {
+        "grain": integrity.check_status_grain(status),
         "capacity": as_of.station_capacity_audit(status, spark.createDataFrame([], schemas.INFO)),
     }
     for name, report in reports.items():
