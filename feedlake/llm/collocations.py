@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from feedlake.llm.batches import in_slices
 from feedlake.llm.shingles import WordHashes
-from feedlake.session import freeze
+from feedlake.session import freeze, small_batches
 
 LONGEST = 5
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
@@ -234,6 +234,11 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
     A null text is empty, a null language is ``und``.  Repeated rows count as often as they
     stand there.  Languages without such a phrase have no rows.
     """
+    with small_batches(docs.sparkSession):
+        return _collocations(docs, least, most)
+
+
+def _collocations(docs: DataFrame, least: int, most: int) -> DataFrame:
     given = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
     fresh = "array<struct<word: long, text: string>>"
     corpus = freeze(given.mapInArrow(_encode, f"lang string, words array<long>, fresh {fresh}"), "encoded")
@@ -250,7 +255,7 @@ def collocations(docs: DataFrame, least: int = 100, most: int = 2000) -> DataFra
             needed = freeze(last.where(F.col("count") >= most).select("lang", "settled"), "settled")
             open_words = ahead.join(needed, "lang", "left").where((F.col("n") > reached) & (F.col("bound") >= F.coalesce("settled", F.lit(0))))
         else:
-            open_words = ahead
+            open_words = ahead.where(F.col("n") > reached)
         rarest = open_words.agg(F.min("n")).first()[0]
         if rarest is None:
             break

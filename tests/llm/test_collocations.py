@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 from feedlake.llm import collocations
+from feedlake.session import BATCH_BYTES, BATCH_CONF
 
 
 def _expected(rows, least, most):
@@ -82,3 +83,21 @@ def test_no_phrases(spark):
     empty = spark.createDataFrame([], "lang string, text string")
     assert collocations.collocations(empty).collect() == []
     assert collocations.collocations(spark.createDataFrame([("en", "a b c")], empty.schema)).collect() == []
+
+
+def test_workers_get_texts_in_small_batches(spark, monkeypatch):
+    encode, most = collocations._encode, 2 * BATCH_BYTES
+
+    def measured(batches):
+        def each():
+            for batch in batches:
+                assert batch.nbytes <= most
+                yield batch
+
+        return encode(each())
+
+    monkeypatch.setattr(collocations, "_encode", measured)
+    before = spark.conf.get(BATCH_CONF)
+    docs = spark.range(0, 10_000, 1, 1).selectExpr("'en' as lang", "repeat('x', 1200) as text")
+    assert collocations.collocations(docs).count() == 0
+    assert spark.conf.get(BATCH_CONF) == before
